@@ -20,16 +20,24 @@ _PID, _MID, _CNT, _OFF = "_sk_pid", "_sk_mid", "_sk_cnt", "_sk_off"
 
 
 def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
-                        base: int = 10_000_000, num_partitions: int | None = None) -> DataFrame:
+                        base: int = 10_000_000, num_partitions: int | None = None,
+                        spread_ties: bool = False) -> DataFrame:
     """Add ``out`` = ``base`` + rank − 1 in the order ``order_by`` (ties in any order).
 
-    Gap-free and independent of how the input is split, provided the order is total.
+    Gap-free and independent of how the input is split, provided the order is total. With
+    ``spread_ties``, rows equal in the whole order (such as exact repeats) are told apart by
+    their position in the input, so even a value held by a large share of the rows is split
+    across range partitions instead of landing in one task.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
+    order = list(order_by)
+    if spread_ties:
+        df = df.withColumn("_sk_tie", F.monotonically_increasing_id())
+        order.append(F.col("_sk_tie").asc())
+    ranged = (df.repartitionByRange(n, *order)
+              .sortWithinPartitions(*order)
               .checkpoint(eager=True))
     tagged = ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
@@ -37,7 +45,7 @@ def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
     offsets = counts.select(_PID, F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     numbered = tagged.join(F.broadcast(offsets), _PID)
-    return numbered.select(*[F.col(c) for c in df.columns],
+    return numbered.select(*[F.col(c) for c in df.columns if c != "_sk_tie"],
                            (F.lit(base).cast("long") + F.col(_OFF) + position).alias(out))
 
 

@@ -1,0 +1,15 @@
+"""SQL statements of query results, for checking the Spark builds with another engine.
+
+Each ``<name>.sql`` file beside the build modules states, in plain SQL over the input tables, what
+the build of that name returns.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_statements() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
