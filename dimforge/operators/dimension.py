@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.context import RunContext
+from dimforge.context import RunContext, checkpoint_dir
 from dimforge.operators.changes import PRESENT, S, T, any_differs, compare, change_type
 from dimforge.operators.checks import assert_unique
-from dimforge.operators.keys import bucketed_surrogate_key, dense_surrogate_key
+from dimforge.operators.keys import dense_surrogate_key
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def sync_dimension(target: DataFrame, source: DataFrame, spec: DimensionSpec, ct
     One row per source key; target-only keys are deleted. Attributes and fingerprint come from
     the source. Unchanged rows keep their surrogate key, ``add_date`` and ``change_date``; changed
     rows keep key and ``add_date`` and get ``change_date`` = run time; new rows get both dates =
-    run time and a new surrogate key after the target's greatest. A repeated source key raises
+    run time and surrogate keys after the target's greatest, in business-key order. A repeated source key raises
     before anything is computed. ``dirty_flag`` is false unless ``reset_dirty`` is off, when it
     marks the rows this sync touched.
     """
@@ -80,11 +80,15 @@ def sync_dimension(target: DataFrame, source: DataFrame, spec: DimensionSpec, ct
     state = joined.select(*cols)
     if not spec.surrogate_key:
         return state.drop("_change_type")
+    # Materialised once: old rows and new rows below are both read from this copy.
+    checkpoint_dir(state.sparkSession)
+    state = state.checkpoint(eager=True)
     old = state.filter(F.col("_change_type") != "insert")
     new = state.filter(F.col("_change_type") == "insert")
     base = target.agg(F.coalesce(F.max(spec.surrogate_key) + 1, F.lit(spec.key_base)).alias("_next_sk"))
-    new = bucketed_surrogate_key(new.crossJoin(F.broadcast(base)), spec.keys, spec.surrogate_key,
-                                 F.col("_next_sk")).drop("_next_sk")
+    order = [F.col(k).asc_nulls_first() for k in spec.keys]
+    new = dense_surrogate_key(new.drop(spec.surrogate_key), order, "_rank", base=0).crossJoin(F.broadcast(base))
+    new = new.withColumn(spec.surrogate_key, F.col("_next_sk") + F.col("_rank")).drop("_next_sk", "_rank")
     return old.unionByName(new).drop("_change_type").select(*spec.output_columns)
 
 
