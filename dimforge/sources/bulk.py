@@ -40,14 +40,15 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
                     warehouse: Warehouse, layer: str = "raw", suffix: str = "") -> DataFrame:
     """Fully reload every table in ``manifest`` into ``layer``.
 
-    Names compare ignoring case and load once; target = lower-cased source name + ``suffix``.
+    Names compare ignoring case and load once; target = the lower-cased table name, without any
+    schema qualifier, + ``suffix``, so ``s1.t`` and ``s2.t`` collide.
     Target collisions raise before anything is written. Returns ``target_table``,
     ``source_table``, ``row_count`` (NULL when failed) and ``status`` (``loaded``/``failed``).
     """
     sources = _distinct_ci(manifest)
     targets: dict[str, str] = {}
     for s in sources:
-        t = s + suffix.lower()
+        t = s.rsplit(".", 1)[-1] + suffix.lower()
         if t in targets and targets[t] != s:
             raise TargetCollisionError(f"sources {targets[t]!r} and {s!r} both map to {t!r}")
         targets[t] = s
