@@ -36,11 +36,23 @@ def prescribers_per_brand_month(fact: DataFrame, products: DataFrame) -> DataFra
         F.count_distinct("prof_id").alias("prescribers"))
 
 
-def approx_prescribers_per_brand_week(fact: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct prescribers per brand and week estimated with HyperLogLog++ (relative sd ``rsd``)."""
+def prescriber_sketches(fact: DataFrame, products: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of the prescribers per brand and week.
+
+    The sketches are built map-side and merged in the shuffle, so no group's prescribers are ever
+    gathered; stored, they can be unioned into months or brands without re-reading the fact.
+    Below a few thousand distinct values a sketch keeps its values' hashes, so small groups are
+    counted exactly; above, the relative standard error is about 1.04 / sqrt(2 ** ``lg_config_k``).
+    """
     rows = _product_fact(fact, products, "prof_id", "date_id_week")
     return rows.groupBy("brand_id", F.col("date_id_week").alias("week")).agg(
-        F.approx_count_distinct("prof_id", rsd).alias("approx_prescribers"))
+        F.hll_sketch_agg("prof_id", lg_config_k).alias("prescriber_sketch"))
+
+
+def approx_prescribers_per_brand_week(fact: DataFrame, products: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct prescribers per brand and week, estimated from HyperLogLog sketches."""
+    return prescriber_sketches(fact, products, lg_config_k).select(
+        "brand_id", "week", F.hll_sketch_estimate("prescriber_sketch").alias("approx_prescribers"))
 
 
 def _prescriber_totals(fact: DataFrame, products: DataFrame, prescribers: DataFrame,
