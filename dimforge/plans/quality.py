@@ -45,30 +45,46 @@ def _with_early_reason(fact: DataFrame, prescribers: DataFrame, products: DataFr
     return rows.select(*FACT_COLUMNS, _early_reason().alias("reason"))
 
 
+def _copies(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
+    """Identical rows with the same early reason, counted per input partition (``_k`` copies)."""
+    rows = _with_early_reason(fact, prescribers, products).withColumn("_part", F.spark_partition_id())
+    return rows.groupBy(*FACT_COLUMNS, "reason", "_part").agg(F.count(F.lit(1)).alias("_k"))
+
+
 def rx_fact_quality_report(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
-    """Number of fact rows per reason, for the reasons that occur; the counts add up to the fact."""
-    rows = _with_early_reason(fact, prescribers, products)
-    early = rows.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("fact_rows"))
-    copies = rows.filter(F.col("reason").isNull()).groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    split = copies.agg(F.count(F.lit(1)).alias("valid"), (F.sum("_k") - F.count(F.lit(1))).alias("duplicate"))
-    late = split.select(F.explode(F.array(
-        F.struct(F.lit("duplicate").alias("reason"), F.col("duplicate").alias("fact_rows")),
-        F.struct(F.lit("valid").alias("reason"), F.col("valid").alias("fact_rows")))).alias("r")).select("r.*")
-    return early.unionByName(late).filter(F.col("fact_rows") > 0).select("reason", F.col("fact_rows").cast("long"))
+    """Number of fact rows per reason, for the reasons that occur; the counts add up to the fact.
+
+    One scan of the fact: copies are counted per row value, and each value without an earlier
+    defect contributes one ``valid`` row and its other copies as ``duplicate``.
+    """
+    per_value = _copies(fact, prescribers, products).groupBy(*FACT_COLUMNS, "reason").agg(
+        F.sum("_k").alias("_k"))
+    late = F.col("reason").isNull()
+    split = per_value.select(
+        F.when(late, F.lit("valid")).otherwise(F.col("reason")).alias("reason"),
+        F.when(late, F.lit(1)).otherwise(F.col("_k")).alias("_n"))
+    dups = per_value.filter(late).select(F.lit("duplicate").alias("reason"), (F.col("_k") - 1).alias("_n"))
+    return (split.unionByName(dups).groupBy("reason").agg(F.sum("_n").cast("long").alias("fact_rows"))
+            .filter(F.col("fact_rows") > 0))
 
 
 def rx_fact_quarantine(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every fact row, as often as it occurs, with its reason."""
-    rows = _with_early_reason(fact, prescribers, products)
-    early = rows.filter(F.col("reason").isNotNull())
-    candidates = rows.filter(F.col("reason").isNull()).withColumn("_part", F.spark_partition_id())
-    groups = candidates.groupBy(*FACT_COLUMNS, "_part").agg(F.count(F.lit(1)).alias("_k"))
-    first = F.min("_part").over(Window.partitionBy(*FACT_COLUMNS))
-    groups = groups.withColumn("_valid", (F.col("_part") == first).cast("int"))
-    expanded = groups.select(*FACT_COLUMNS, "_valid", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i"))
-    late = expanded.select(*FACT_COLUMNS, F.when((F.col("_valid") == 1) & (F.col("_i") == 1), F.lit("valid"))
-                           .otherwise(F.lit("duplicate")).alias("reason"))
-    return early.unionByName(late)
+    """Every fact row, as often as it occurs, with its reason.
+
+    One scan of the fact. Copies of a row value are grouped per input partition, so even a value
+    held by a large share of the fact is spread over as many groups as there are input
+    partitions; the group in the lowest partition of each value without an earlier defect emits
+    the one ``valid`` row.
+    """
+    groups = _copies(fact, prescribers, products)
+    first = F.min("_part").over(Window.partitionBy(*FACT_COLUMNS, "reason"))
+    groups = groups.withColumn("_valid", F.col("reason").isNull() & (F.col("_part") == first))
+    expanded = groups.select(*FACT_COLUMNS, "reason", "_valid",
+                             F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i"))
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.col("_valid") & (F.col("_i") == 1), F.lit("valid"))
+              .otherwise(F.lit("duplicate")))
+    return expanded.select(*FACT_COLUMNS, reason.alias("reason"))
 
 
 # ---------------------------------------------------------------------------------------------

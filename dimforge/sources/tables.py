@@ -69,6 +69,10 @@ class Warehouse:
         writer.parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def create_table_as(self, layer: str, name: str, query: str) -> DataFrame:
+        """Replace a table with the result of a SQL query over the session's views."""
+        return self.replace(self.spark.sql(query), layer, name)
+
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows to a table, creating it if needed; returns the whole table read back."""
         df.write.mode("append").option("compression", self.compression).parquet(self.path(layer, name))
