@@ -1,14 +1,16 @@
 """The daily load, end to end: ingest, dimensions, summary, reconciliation, promotion, archive,
 audit and run timing, in that order, over one warehouse.
 
-Each step is a Spark job (or a few) over the tables the previous steps stored; the function
-itself only sequences them and gathers one status row per step.
+Each step is a Spark job (or a few) over the tables the previous stages stored; the function only
+sequences the stages and gathers one status row per step. Builds within a stage do not depend on
+each other, so they are submitted together (up to ``parallel`` at a time) and share the cluster.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,68 +25,79 @@ SOURCE_TABLES = ("rx_fact", "prescribers", "prescriber_dim", "products", "specia
                  "exclusion_dim", "teams", "territories", "media_plan", "load_history", "landing_files")
 STEP_SCHEMA = "step_no int, step string, target string, row_count bigint, status string, seconds double"
 
+Step = tuple[str, str, Callable[[], int]]
+
+
+def _run(step: Step) -> tuple:
+    name, target, fn = step
+    t0 = time.monotonic()
+    try:
+        return name, target, int(fn()), "ok", time.monotonic() - t0
+    except Exception as exc:
+        return name, target, None, f"failed: {type(exc).__name__}", time.monotonic() - t0
+
+
+def _stage(steps: Sequence[Step], parallel: int) -> list[tuple]:
+    if parallel <= 1 or len(steps) <= 1:
+        return [_run(s) for s in steps]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(_run, steps))
+
 
 def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                    ctx: RunContext | None = None, manifest: Sequence[str] = SOURCE_TABLES,
-                   brand: str = summary.BRAND) -> DataFrame:
+                   brand: str = summary.BRAND, parallel: int = 4) -> DataFrame:
     """Run the daily load over the source tables in ``source_dir``; one status row per step."""
     wh = warehouse or Warehouse(spark)
     ctx = ctx or RunContext()
-    steps: list[tuple] = []
     started = time.monotonic()
+    done: list[tuple] = []
 
-    def step(name: str, target: str, fn):
-        t0 = time.monotonic()
-        try:
-            n = fn()
-            steps.append((len(steps) + 1, name, target, n, "ok", time.monotonic() - t0))
-        except Exception as exc:
-            steps.append((len(steps) + 1, name, target, None, f"failed: {type(exc).__name__}",
-                          time.monotonic() - t0))
-
-    src = TableFolder(spark, source_dir)
-    status = ingest_manifest(spark, manifest, src.table, wh, "raw")
+    status = ingest_manifest(spark, manifest, TableFolder(spark, source_dir).table, wh, "raw", parallel=parallel)
     loaded = [r["target_table"] for r in status.filter(F.col("status") == "loaded").collect()]
-    steps.append((1, "ingest", "raw", len(loaded), "ok" if len(loaded) == len(manifest) else "partial",
-                  time.monotonic() - started))
+    done.append(("ingest", "raw", len(loaded), "ok" if len(loaded) == len(set(manifest)) else "partial",
+                 time.monotonic() - started))
     raw = wh.layer("raw")
 
-    step("dimension", "dw.prescriber_dim", lambda: wh.replace(
-        sync_dimension(prescriber.stored_dimension(raw("prescriber_dim")), raw("prescribers"), prescriber.SPEC, ctx),
-        "dw", "prescriber_dim").count())
-    step("dimension", "dw.dim_specialty", lambda: wh.replace(
-        dimensions.dim_specialty(raw("specialties"), ctx), "dw", "dim_specialty").count())
-    step("dimension", "dw.dim_specialty_exclusion", lambda: wh.replace(
-        dimensions.dim_specialty_exclusion(raw("exclusions"), raw("exclusion_dim"), ctx),
-        "dw", "dim_specialty_exclusion").count())
-    step("dimension", "dw.dim_team_curr", lambda: wh.replace(
-        dimensions.dim_team_current(raw("teams"), ctx), "dw", "dim_team_curr").count())
-    step("dimension", "dw.dim_team_future", lambda: wh.replace(
-        dimensions.dim_team_future(raw("teams"), ctx), "dw", "dim_team_future").count())
-    step("dimension", "dw.dim_sales_force", lambda: wh.replace(
-        dimensions.dim_sales_force(raw("territories")), "dw", "dim_sales_force", ["period"]).count())
-    step("dimension", "dw.dim_media_plan", lambda: wh.replace(
-        dimensions.dim_media_plan(raw("media_plan"), "MEDIA_VENDOR", ctx), "dw", "dim_media_plan").count())
-
-    previous = wh.read("dw", "prescriber_brand_summary") if wh.exists("dw", "prescriber_brand_summary") else None
-    if previous is not None:
-        previous = wh.replace(previous, "dw", "prescriber_brand_summary_previous")
-    step("summary", "dw.prescriber_brand_summary", lambda: wh.replace(
-        summary.prescriber_brand_summary(raw("rx_fact"), raw("products"), raw("prescribers"), brand, ctx=ctx),
-        "dw", "prescriber_brand_summary").count())
+    def store(df_fn, name, partition_by=None):
+        return lambda: wh.replace(df_fn(), "dw", name, partition_by).count()
+
+    done += _stage([
+        ("dimension", "dw.prescriber_dim", store(lambda: sync_dimension(
+            prescriber.stored_dimension(raw("prescriber_dim")), raw("prescribers"), prescriber.SPEC, ctx),
+            "prescriber_dim")),
+        ("dimension", "dw.dim_specialty", store(lambda: dimensions.dim_specialty(raw("specialties"), ctx),
+                                                "dim_specialty")),
+        ("dimension", "dw.dim_specialty_exclusion", store(lambda: dimensions.dim_specialty_exclusion(
+            raw("exclusions"), raw("exclusion_dim"), ctx), "dim_specialty_exclusion")),
+        ("dimension", "dw.dim_team_curr", store(lambda: dimensions.dim_team_current(raw("teams"), ctx),
+                                                "dim_team_curr")),
+        ("dimension", "dw.dim_team_future", store(lambda: dimensions.dim_team_future(raw("teams"), ctx),
+                                                  "dim_team_future")),
+        ("dimension", "dw.dim_sales_force", store(lambda: dimensions.dim_sales_force(raw("territories")),
+                                                  "dim_sales_force", ["period"])),
+        ("dimension", "dw.dim_media_plan", store(lambda: dimensions.dim_media_plan(
+            raw("media_plan"), "MEDIA_VENDOR", ctx), "dim_media_plan")),
+    ], parallel)
+
+    previous = None
+    if wh.exists("dw", "prescriber_brand_summary"):
+        previous = wh.replace(wh.read("dw", "prescriber_brand_summary"), "dw", "prescriber_brand_summary_previous")
+    done += _stage([("summary", "dw.prescriber_brand_summary", store(lambda: summary.prescriber_brand_summary(
+        raw("rx_fact"), raw("products"), raw("prescribers"), brand, ctx=ctx), "prescriber_brand_summary"))], 1)
     if previous is not None:
-        step("reconcile", "dw.prescriber_brand_summary", lambda: summary.reconcile_summary(
-            wh.read("dw", "prescriber_brand_summary"), previous).count())
+        done += _stage([("reconcile", "dw.prescriber_brand_summary", lambda: summary.reconcile_summary(
+            wh.read("dw", "prescriber_brand_summary"), previous).count())], 1)
 
-    step("promote", "curated", lambda: promote_tables(spark, loaded, raw.table, wh, "curated")
-         .filter(F.col("status") == "promoted").count())
-    step("archive", "archive", lambda: archive_tables(spark, loaded, wh.layer("curated").table, wh, ctx, "archive")
-         .filter(F.col("status") == "archived").count())
+    done += _stage([("promote", "curated", lambda: promote_tables(
+        spark, loaded, raw.table, wh, "curated", parallel).filter(F.col("status") == "promoted").count())], 1)
+    done += _stage([("archive", "archive", lambda: archive_tables(
+        spark, loaded, wh.layer("curated").table, wh, ctx, "archive", parallel=parallel)
+        .filter(F.col("status") == "archived").count())], 1)
     monitored = spark.createDataFrame([(f"raw.{t}",) for t in loaded], "table_name string").unionByName(
         raw("load_history").select("table_name"))
-    step("audit", "audit.load_audit_log", lambda: audit.load_audit_log_job(
-        spark, raw("load_history"), monitored, ctx, wh).count())
+    done += _stage([("audit", "audit.load_audit_log", lambda: audit.load_audit_log_job(
+        spark, raw("load_history"), monitored, ctx, wh).count())], 1)
 
-    total = time.monotonic() - started
-    steps.append((len(steps) + 1, "run_duration", None, None, "ok", total))
-    return spark.createDataFrame(steps, STEP_SCHEMA)
+    done.append(("run_duration", None, None, "ok", time.monotonic() - started))
+    return spark.createDataFrame([(i + 1, *row) for i, row in enumerate(done)], STEP_SCHEMA)

@@ -314,6 +314,16 @@ def _wh(spark, warehouse):
     return warehouse or Warehouse(spark)
 
 
+def _replace_periods(df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+    """Replace the written periods' partitions of a period-partitioned table; others stay.
+
+    Read back with the written schema, so partition values are never re-typed from folder names.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period") \
+        .option("compression", wh.compression).parquet(wh.path("dw", name))
+    return wh.spark.read.schema(df.schema).parquet(wh.path("dw", name))
+
+
 def dim_media_plan_job(spark: SparkSession, source_dir: str, record_source: str = "MEDIA_VENDOR",
                        ctx: RunContext | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     df = dim_media_plan(TableFolder(spark, source_dir)("media_plan"), record_source, ctx or RunContext())
@@ -333,9 +343,7 @@ def dim_sales_force_job(spark: SparkSession, source_dir: str, period: str | None
     """
     df = dim_sales_force(TableFolder(spark, source_dir)("territories"), period)
     wh = _wh(spark, warehouse)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period") \
-        .parquet(wh.path("dw", "dim_sales_force"))
-    stored = wh.read("dw", "dim_sales_force")
+    stored = _replace_periods(df, wh, "dim_sales_force")
     if period is not None:
         stored = stored.filter(F.col("period") == period)
     return stored.select(*TERRITORY_COLUMNS)
@@ -347,10 +355,7 @@ def dim_unassigned_territory_job(spark: SparkSession, source_dir: str, expected:
     """Unassigned territories per period, count-checked against ``expected`` before publishing."""
     df = dim_unassigned_territory(TableFolder(spark, source_dir)("territories"), ctx or RunContext(), period)
     check_period_counts(df, expected)
-    wh = _wh(spark, warehouse)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period") \
-        .parquet(wh.path("dw", "dim_unassigned_territory"))
-    stored = wh.read("dw", "dim_unassigned_territory")
+    stored = _replace_periods(df, _wh(spark, warehouse), "dim_unassigned_territory")
     if period is not None:
         stored = stored.filter(F.col("period") == period)
     return stored.select(*TERRITORY_COLUMNS, "unassign_type", "note", "update_date", "update_user")

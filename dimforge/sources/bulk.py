@@ -1,13 +1,16 @@
 """Bulk table copies: ingest from a source by manifest, promote raw to curated, archive snapshots.
 
-Each copy is one Spark job (a parallel scan and a parallel Parquet write); the manifest loop only
-starts jobs and collects one status row per table. A failing table is reported and the others go
-on; its old target stays, because a target is only replaced by a completed write.
+Each copy is one Spark job (a parallel scan and a parallel Parquet write). The manifest loop only
+submits jobs, up to ``parallel`` at a time from a thread pool, so many small tables share the
+cluster instead of running one after another, and collects one status row per table. A failing
+table is reported and the others go on; its old target stays, because a target is only replaced
+by a completed write.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +39,16 @@ def _copy(df: DataFrame, warehouse: Warehouse, layer: str, target: str) -> int:
     return stored.count()
 
 
+def _each(items: Sequence, fn, parallel: int) -> list:
+    """``fn`` over ``items`` in input order, at most ``parallel`` Spark jobs at a time."""
+    if parallel <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(fn, items))
+
+
 def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callable[[str], DataFrame],
-                    warehouse: Warehouse, layer: str = "raw", suffix: str = "") -> DataFrame:
+                    warehouse: Warehouse, layer: str = "raw", suffix: str = "", parallel: int = 4) -> DataFrame:
     """Fully reload every table in ``manifest`` into ``layer``.
 
     Names compare ignoring case and load once; target = the lower-cased table name, without any
@@ -52,25 +63,28 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
         if t in targets and targets[t] != s:
             raise TargetCollisionError(f"sources {targets[t]!r} and {s!r} both map to {t!r}")
         targets[t] = s
-    rows = []
-    for target, source in targets.items():
+
+    def load(item):
+        target, source = item
         try:
-            n = _copy(reader(source), warehouse, layer, target)
-            rows.append((target, source, n, "loaded"))
+            return target, source, _copy(reader(source), warehouse, layer, target), "loaded"
         except Exception:
-            rows.append((target, source, None, "failed"))
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+            return target, source, None, "failed"
+
+    return spark.createDataFrame(_each(list(targets.items()), load, parallel), STATUS_SCHEMA)
 
 
 def promote_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[str], DataFrame],
-                   warehouse: Warehouse, layer: str = "curated") -> DataFrame:
+                   warehouse: Warehouse, layer: str = "curated", parallel: int = 4) -> DataFrame:
     """Copy listed tables unchanged into ``layer``; one status row per distinct name."""
-    rows = []
-    for name in _distinct_ci(names):
+
+    def promote(name):
         try:
-            rows.append((name, _copy(reader(name), warehouse, layer, name), "promoted"))
+            return name, _copy(reader(name), warehouse, layer, name), "promoted"
         except Exception:
-            rows.append((name, None, "failed"))
+            return name, None, "failed"
+
+    rows = _each(_distinct_ci(names), promote, parallel)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
 
 
@@ -79,21 +93,22 @@ SCRATCH_SUFFIXES = ("_val", "_sql_copy", "_snowflakecopy", "_arch", "_july3rd",
 
 def archive_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[str], DataFrame],
                    warehouse: Warehouse, ctx: RunContext, layer: str = "archive",
-                   skip_suffixes: Sequence[str] = SCRATCH_SUFFIXES) -> DataFrame:
+                   skip_suffixes: Sequence[str] = SCRATCH_SUFFIXES, parallel: int = 4) -> DataFrame:
     """Snapshot each non-scratch table T into ``T_arch`` with ``etl_create_date`` = run time.
 
     Names ending (case ignored) in a scratch suffix are ``skipped``; failures are reported as
     ``failed`` and keep the earlier archive.
     """
-    rows = []
-    for name in _distinct_ci(names):
+
+    def snapshot(name):
         if any(name.endswith(s.lower()) for s in skip_suffixes):
-            rows.append((name, None, None, "skipped"))
-            continue
+            return name, None, None, "skipped"
         archive = f"{name}_arch"
         try:
             df = reader(name).withColumn("etl_create_date", ctx.ts())
-            rows.append((name, archive, _copy(df, warehouse, layer, archive), "archived"))
+            return name, archive, _copy(df, warehouse, layer, archive), "archived"
         except Exception:
-            rows.append((name, None, None, "failed"))
+            return name, None, None, "failed"
+
+    rows = _each(_distinct_ci(names), snapshot, parallel)
     return spark.createDataFrame(rows, "table_name string, archive_name string, row_count bigint, status string")
