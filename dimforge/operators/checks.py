@@ -22,12 +22,3 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "input") -> No
     if dup:
         sample = {k: dup[0][k] for k in keys}
         raise DuplicateKeyError(f"{what}: key {sample} occurs {dup[0]['_n']} times")
-
-
-def null_safe_key_join(keys: Sequence[str], left: str, right: str):
-    """Join condition matching each key column NULL-safely between two aliased sides."""
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond

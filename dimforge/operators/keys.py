@@ -49,27 +49,6 @@ def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
                            (F.lit(base).cast("long") + F.col(_OFF) + position).alias(out))
 
 
-def bucketed_surrogate_key(df: DataFrame, keys: Sequence[str], out: str, base: Column | int,
-                           buckets: int | None = None) -> DataFrame:
-    """Add a gap-free, repeatable number to rows with unique ``keys``, not in key order.
-
-    Rows are spread over hash buckets of their keys and numbered within each bucket, so nothing
-    is materialised and no task sees more than one bucket. Use when keys need only be unique,
-    such as for rows new to a dimension.
-    """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    bucketed = df.withColumn(_PID, F.pmod(F.xxhash64(*keys), F.lit(n)))
-    counts = bucketed.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
-    within = F.row_number().over(Window.partitionBy(_PID).orderBy(*[F.col(k).asc_nulls_first() for k in keys]))
-    numbered = bucketed.withColumn(_MID, within).join(F.broadcast(offsets), _PID)
-    return numbered.select(*[F.col(c) for c in df.columns if c != out],
-                           (base_col.cast("long") + F.col(_OFF) + F.col(_MID) - 1).alias(out))
-
-
 def row_number_in_group(df: DataFrame, partition_by: Sequence[Column | str], order_by: Sequence[Column],
                         out: str = "rn") -> DataFrame:
     """Number rows 1, 2, ... within each group in the given order."""

@@ -55,6 +55,15 @@ def approx_prescribers_per_brand_week(fact: DataFrame, products: DataFrame, lg_c
         "brand_id", "week", F.hll_sketch_estimate("prescriber_sketch").alias("approx_prescribers"))
 
 
+def approx_prescribers_per_brand(weekly_sketches: DataFrame) -> DataFrame:
+    """All-time distinct prescribers per brand, by unioning stored weekly sketches.
+
+    Reads only the sketch table (one row per brand and week), never the fact.
+    """
+    return weekly_sketches.groupBy("brand_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("prescriber_sketch")).alias("approx_prescribers"))
+
+
 def _prescriber_totals(fact: DataFrame, products: DataFrame, prescribers: DataFrame,
                        brand: str | None) -> DataFrame:
     prods = products.select("internal_prod_id", "brand_id", "brand_name")
@@ -121,6 +130,16 @@ def approx_prescribers_per_brand_week_job(spark: SparkSession, source_dir: str)
     return approx_prescribers_per_brand_week(src("rx_fact"), src("products"))
 
 
+def approx_prescribers_per_brand_job(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Store the weekly prescriber sketches, then roll them up into all-time reach per brand."""
+    from dimforge.sources.tables import Warehouse
+
+    src = TableFolder(spark, source_dir)
+    stored = (warehouse or Warehouse(spark)).replace(prescriber_sketches(src("rx_fact"), src("products")), "dw",
+                                                     "prescriber_sketches_weekly")
+    return approx_prescribers_per_brand(stored)
+
+
 def approx_trx_percentiles_by_brand_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TableFolder(spark, source_dir)
     return approx_trx_percentiles_by_brand(src("rx_fact"), src("products"), src("prescribers"))
