@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.operators.checks import assert_unique
+from dimforge.operators.checks import assert_unique, assert_unique_each
 
 S, T = "s__", "t__"
 PRESENT = "present"
@@ -66,9 +66,10 @@ def change_set(target: DataFrame, source: DataFrame, keys: Sequence[str], tracke
     ``values`` columns hold the source values, or the target values for deletes; ``carry``
     columns come from the target (NULL for inserts). Repeated keys raise before anything runs.
     """
-    assert_unique(source, keys, "source")
     if check_target:
-        assert_unique(target, keys, "target")
+        assert_unique_each([(source, "source"), (target, "target")], keys)
+    else:
+        assert_unique(source, keys, "source")
     joined = compare(target, source, keys)
     cols = [side_value(k).alias(k) for k in keys]
     cols.append(change_type(tracked).alias("change_type"))

@@ -5,6 +5,10 @@ rows are range-partitioned on the order, sorted within each partition and writte
 checkpoint folder, so the partition layout is fixed. Each partition's row count is summed into an
 offset (a table with one row per partition, so its broadcast is bounded by the partition count,
 not the data), and a row's number is its partition's offset plus its position in the partition.
+
+A table proven small first (``limit(n + 1).count()`` finds at most ``small_rows`` rows) is
+numbered with one ordered window instead, the way a join broadcasts only a side of checked
+size; that saves the sampling, checkpoint and offset jobs on fixed-size lookup tables.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ _PID, _MID, _CNT, _OFF = "_sk_pid", "_sk_mid", "_sk_cnt", "_sk_off"
 
 def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
                         base: int = 10_000_000, num_partitions: int | None = None,
-                        spread_ties: bool = False) -> DataFrame:
+                        spread_ties: bool = False, small_rows: int = 100_000) -> DataFrame:
     """Add ``out`` = ``base`` + rank − 1 in the order ``order_by`` (ties in any order).
 
     Gap-free and independent of how the input is split, provided the order is total. With
@@ -30,6 +34,9 @@ def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
     across range partitions instead of landing in one task.
     """
     spark = df.sparkSession
+    if small_rows and num_partitions is None and df.limit(small_rows + 1).count() <= small_rows:
+        ranked = F.row_number().over(Window.orderBy(*order_by))
+        return df.withColumn(out, F.lit(base).cast("long") + ranked - 1)
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order_by)

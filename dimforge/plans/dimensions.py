@@ -16,7 +16,7 @@ from dimforge.functions.dates import normalize_date, normalize_timestamp
 from dimforge.functions.hashing import hash_concat, hash_encoding, hash_fill_nulls, hash_skip_nulls
 from dimforge.functions.text import blank_to_null, keyword_match, whole_number
 from dimforge.operators import changes
-from dimforge.operators.checks import assert_unique
+from dimforge.operators.checks import assert_unique, assert_unique_each
 from dimforge.operators.cleanse import sentinel_to_null
 from dimforge.operators.dimension import DimensionSpec, rebuild_dimension, sync_dimension
 from dimforge.operators.keys import dense_surrogate_key, row_number_in_group, unique_surrogate_key
@@ -224,12 +224,18 @@ PRIOR_HASH_DEFAULTS = {"group_id": "0", "team_id": None}
 
 
 def extract(teams: DataFrame, period: str, rank: int = 1) -> DataFrame:
-    """A period's rows from its ``rank``-th latest extract (1 = latest, 2 = the one before)."""
+    """A period's rows from its ``rank``-th latest extract (1 = latest, 2 = the one before).
+
+    The extract dates are looked up first (at most ``rank`` values come back), and the rows are
+    then read with a literal date filter, which Parquet pushdown and partition pruning can use.
+    A period with fewer extracts gives no rows.
+    """
     rows = teams.filter(F.col("period") == period)
-    dates = rows.select("extract_date").distinct().withColumn(
-        "_extract_rank", F.dense_rank().over(Window.orderBy(F.col("extract_date").desc())))
-    wanted = dates.filter(F.col("_extract_rank") == rank).select("extract_date")
-    return rows.join(F.broadcast(wanted), "extract_date", "left_semi")
+    dates = [r[0] for r in rows.select("extract_date").distinct()
+             .orderBy(F.col("extract_date").desc()).limit(rank).collect()]
+    if len(dates) < rank:
+        return rows.limit(0)
+    return rows.filter(F.col("extract_date") == F.lit(dates[rank - 1]))
 
 
 def _team_dimension(latest: DataFrame, ctx: RunContext, encoding: str) -> DataFrame:
@@ -290,8 +296,7 @@ def territory_period_changes(territories: DataFrame, before: str = "CURR", after
     """Territories added, removed, moved between teams, renamed or the same between two periods."""
     cur = territories.filter(F.col("period") == before).select("internal_terr_id", "team_id", "terr_name", "terr_id")
     fut = territories.filter(F.col("period") == after).select("internal_terr_id", "team_id", "terr_name", "terr_id")
-    assert_unique(cur, ["internal_terr_id"], f"{before} territories")
-    assert_unique(fut, ["internal_terr_id"], f"{after} territories")
+    assert_unique_each([(cur, f"{before} territories"), (fut, f"{after} territories")], ["internal_terr_id"])
     S, T = changes.S, changes.T
     joined = changes.compare(cur, fut, ["internal_terr_id"])
     kind = (F.when(F.col(T + "present").isNull(), "added")
