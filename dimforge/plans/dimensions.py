@@ -110,6 +110,7 @@ def dim_sales_force(src: DataFrame, period: str | None = None) -> DataFrame:
     return sentinel_to_null(rows)
 
 
+# Upper-case words that mark a territory as not assigned to a representative.
 UNASSIGNED_KEYWORDS = ("UNASSIGNED", "WHITESPACE")
 
 

@@ -17,7 +17,7 @@ STREAM_EQUIVALENTS = {
 }
 
 
-def oracle_statements() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     out = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
     for stream, batch in STREAM_EQUIVALENTS.items():
         out[stream] = out[batch]

@@ -88,6 +88,8 @@ def promote_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
 
 
+# Name endings of scratch copies that are never archived: validation, SQL and warehouse copies,
+# archives, dated one-off copies, test and history tables.
 SCRATCH_SUFFIXES = ("_val", "_sql_copy", "_snowflakecopy", "_arch", "_july3rd", "_july7th", "_test", "_hist")
 
 
