@@ -3,8 +3,8 @@
 Each copy is one Spark job (a parallel scan and a parallel Parquet write). The manifest loop only
 submits jobs, up to ``parallel`` at a time from a thread pool, so many small tables share the
 cluster instead of running one after another, and collects one status row per table. A failing
-table is reported and the others go on; its old target stays, because a target is only replaced
-by a completed write.
+table is reported and the others go on; its old target stays, because each copy is first written
+in full to a staging table and the target is replaced only from that complete copy.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def _distinct_ci(names: Iterable[str]) -> list[str]:
 
 
 def _copy(df: DataFrame, warehouse: Warehouse, layer: str, target: str) -> int:
-    stored = warehouse.replace(df, layer, target)
+    """Staged replace: a source failing part way through the read leaves the old target whole."""
+    stored = warehouse.replace(df, layer, target, staged=True)
     return stored.count()
 
 

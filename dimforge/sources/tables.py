@@ -57,12 +57,21 @@ class Warehouse:
         """The layer as a folder of tables, for jobs that read it by name."""
         return TableFolder(self.spark, f"{self.root}/{layer}", suffix="")
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
+                staged: bool = False) -> DataFrame:
         """Replace a table's rows and schema; returns the stored table read back.
 
-        The rows are computed while the old table still stands, so a failing computation leaves it
-        as it was. ``df`` must not read the table it replaces; use :meth:`rewrite` for that.
+        Spark removes the old files of a path it overwrites before the write job runs, so a job
+        failing part way leaves the table empty. With ``staged``, the rows are first written in
+        full to a staging table next to it, and the table is replaced from that copy only after
+        the computation succeeded: a failing source or computation leaves the old table as it
+        was. ``df`` must not read the table it replaces; use :meth:`rewrite` for that.
         """
+        if staged:
+            df = self._write(df, layer, f"{name}__staging", partition_by)
+        return self._write(df, layer, name, partition_by)
+
+    def _write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> DataFrame:
         writer = df.write.mode("overwrite").option("compression", self.compression)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -81,14 +90,13 @@ class Warehouse:
     def rewrite(self, layer: str, name: str, transform) -> DataFrame:
         """Store ``transform(table)`` under the table's own name.
 
-        Spark cannot overwrite a table it is reading, so the new state is first written in full to
-        a staging table; only then is the table replaced from the staging copy. If the first step
-        fails the old table is untouched; if the copy fails, the staging table holds the complete
-        new state for a rerun. The staging table is kept as the last-written copy.
+        Spark cannot overwrite a table it is reading, so this is always a staged replace: the new
+        state is written in full to a staging table, and only then is the table replaced from the
+        staging copy. If the first step fails the old table is untouched; if the copy fails, the
+        staging table holds the complete new state for a rerun. The staging table is kept as the
+        last-written copy.
         """
-        staging = f"{name}__staging"
-        staged = self.replace(transform(self.read(layer, name)), layer, staging)
-        return self.replace(staged, layer, name)
+        return self.replace(transform(self.read(layer, name)), layer, name, staged=True)
 
     def scratch(self, prefix: str) -> str:
         """A fresh folder path under the warehouse's scratch area."""

@@ -78,3 +78,28 @@ def test_replace_refuses_nothing_else(spark, warehouse):
         warehouse.read("dw", "missing").count()
     assert warehouse.exists("dw", "sq") and not warehouse.exists("dw", "missing")
     assert stored.agg(F.sum("a")).first()[0] == 3
+
+
+def test_failing_source_mid_read_keeps_old_target(spark, warehouse):
+    from dimforge.sources.bulk import ingest_manifest
+
+    warehouse.replace(spark.range(7), "raw", "t")
+    # A source whose rows raise only while the copy job runs (made up for the test).
+    broken = spark.range(100).select(F.when(F.col("id") == 50, F.raise_error(F.lit("bad row")))
+                                     .otherwise(F.col("id")).alias("id"))
+    out = ingest_manifest(spark, ["t"], lambda name: broken, warehouse).collect()
+    assert out[0]["status"] == "failed"
+    assert warehouse.read("raw", "t").count() == 7
+
+
+def test_ingest_from_database_by_manifest(spark, warehouse):
+    from dimforge.sources.bulk import ingest_manifest
+    from dimforge.sources.jdbc import jdbc_reader
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc_write(spark.range(0, 500).withColumnRenamed("id", "k"), url, "facts")
+    jdbc_write(spark.createDataFrame([(1, "a")], "k long, v string"), url, "dims")
+    reader = jdbc_reader(spark, url, splits={"FACTS": ("k", 4)})
+    out = {r["target_table"]: (r["row_count"], r["status"])
+           for r in ingest_manifest(spark, ["facts", "DIMS", "nope"], reader, warehouse).collect()}
+    assert out == {"facts": (500, "loaded"), "dims": (1, "loaded"), "nope": (None, "failed")}
