@@ -1,12 +1,18 @@
 -- Exclusion dimension after syncing with today's source, renumbered by team (as text, descending) and code.
-WITH src AS (
+WITH prior AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY spec_cd, team_id
+                                     ORDER BY TRY_CAST(internal_exclusion_id AS BIGINT) NULLS FIRST, internal_exclusion_id) AS rn
+        FROM exclusion_dim)
+    WHERE rn = 1
+), src AS (
     SELECT DISTINCT spec_cd, spec_desc, spec_grp_cd, spec_grp_desc, move_to_terr, team_id, market_id FROM exclusions
 ), joined AS (
     SELECT s.*, p.change_date AS prior_change, p.spec_desc AS p_desc, p.spec_grp_cd AS p_grp,
            p.spec_grp_desc AS p_grp_desc, p.move_to_terr AS p_move, p.market_id AS p_market,
            p.internal_exclusion_id IS NOT NULL AS in_prior
     FROM src s
-    LEFT JOIN exclusion_dim p ON s.spec_cd IS NOT DISTINCT FROM p.spec_cd AND s.team_id IS NOT DISTINCT FROM p.team_id
+    LEFT JOIN prior p ON s.spec_cd IS NOT DISTINCT FROM p.spec_cd AND s.team_id IS NOT DISTINCT FROM p.team_id
 ), typed AS (
     SELECT *,
            CASE WHEN NOT in_prior THEN 'insert'

@@ -1,5 +1,11 @@
 -- Per exclusion key: insert, update, delete or unchanged against the prior dimension.
-WITH src AS (
+WITH prior AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY spec_cd, team_id
+                                     ORDER BY TRY_CAST(internal_exclusion_id AS BIGINT) NULLS FIRST, internal_exclusion_id) AS rn
+        FROM exclusion_dim)
+    WHERE rn = 1
+), src AS (
     SELECT DISTINCT spec_cd, spec_desc, spec_grp_cd, spec_grp_desc, move_to_terr, team_id, market_id FROM exclusions
 )
 SELECT coalesce(s.spec_cd, p.spec_cd) AS spec_cd,
@@ -12,5 +18,5 @@ SELECT coalesce(s.spec_cd, p.spec_cd) AS spec_cd,
             ELSE 'unchanged' END AS change_type,
        p.internal_exclusion_id
 FROM (SELECT *, true AS in_src FROM src) s
-FULL OUTER JOIN (SELECT *, true AS in_prior FROM exclusion_dim) p
+FULL OUTER JOIN (SELECT *, true AS in_prior FROM prior) p
   ON s.spec_cd IS NOT DISTINCT FROM p.spec_cd AND s.team_id IS NOT DISTINCT FROM p.team_id
