@@ -121,16 +121,18 @@ def not_in(left: DataFrame, right: DataFrame, col: str, right_col: str | None =
     """``left WHERE col NOT IN (SELECT right_col FROM right)`` under SQL three-valued logic.
 
     Any NULL on the right returns nothing; an empty right returns every row, NULLs included;
-    otherwise rows with a non-NULL value absent from the right. Planned as a plain anti join plus a
-    one-row summary of the right side, so neither side has to be broadcast whole.
+    otherwise rows with a non-NULL value absent from the right. The right side is summarised
+    first (row count and NULL count, one row), then a plain anti join does the rest, so neither
+    side has to be broadcast whole.
     """
     rc = right_col or col
-    summary = right.agg(F.count(F.lit(1)).alias("_ni_rows"),
-                        F.count_if(F.col(rc).isNull()).alias("_ni_nulls"))
-    values = right.select(F.col(rc).alias("_ni_value")).filter(F.col("_ni_value").isNotNull())
-    kept = left.join(values, left[col] == values["_ni_value"], "left_anti")
-    keep = (F.col("_ni_rows") == 0) | ((F.col("_ni_nulls") == 0) & F.col(col).isNotNull())
-    return kept.crossJoin(F.broadcast(summary)).filter(keep).select(*left.columns)
+    summary = right.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(rc).isNull()).alias("nulls")).first()
+    if summary["rows"] == 0:
+        return left
+    if summary["nulls"] > 0:
+        return left.limit(0)
+    values = right.select(F.col(rc).alias("_ni_value"))
+    return left.filter(F.col(col).isNotNull()).join(values, left[col] == values["_ni_value"], "left_anti")
 
 
 def not_in_group(left: DataFrame, right: DataFrame, col: str, group: str) -> DataFrame:

@@ -85,10 +85,10 @@ def sync_dimension(target: DataFrame, source: DataFrame, spec: DimensionSpec, ct
     state = state.checkpoint(eager=True)
     old = state.filter(F.col("_change_type") != "insert")
     new = state.filter(F.col("_change_type") == "insert")
-    base = target.agg(F.coalesce(F.max(spec.surrogate_key) + 1, F.lit(spec.key_base)).alias("_next_sk"))
+    greatest = target.agg(F.max(spec.surrogate_key)).first()[0]
+    base = spec.key_base if greatest is None else int(greatest) + 1
     order = [F.col(k).asc_nulls_first() for k in spec.keys]
-    new = dense_surrogate_key(new.drop(spec.surrogate_key), order, "_rank", base=0).crossJoin(F.broadcast(base))
-    new = new.withColumn(spec.surrogate_key, F.col("_next_sk") + F.col("_rank")).drop("_next_sk", "_rank")
+    new = dense_surrogate_key(new.drop(spec.surrogate_key), order, spec.surrogate_key, base=base)
     return old.unionByName(new).drop("_change_type").select(*spec.output_columns)
 
 

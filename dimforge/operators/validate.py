@@ -14,19 +14,12 @@ class CountMismatchError(ValueError):
 
 def count_parity(actual: DataFrame, expected: DataFrame | int, fail: bool = True) -> DataFrame:
     """One report row with both counts; raises :class:`CountMismatchError` when they differ."""
-    spark = actual.sparkSession
-    a = actual.agg(F.count(F.lit(1)).alias("actual_rows"))
-    if isinstance(expected, int):
-        e = spark.range(1).select(F.lit(expected).cast("long").alias("expected_rows"))
-    else:
-        e = expected.agg(F.count(F.lit(1)).alias("expected_rows"))
-    report = a.crossJoin(e).withColumn("matches", F.col("actual_rows") == F.col("expected_rows"))
-    if fail:
-        row = report.first()
-        if not row["matches"]:
-            raise CountMismatchError(
-                f"row count {row['actual_rows']} differs from expected {row['expected_rows']}")
-    return report
+    got = actual.count()
+    want = expected if isinstance(expected, int) else expected.count()
+    if fail and got != want:
+        raise CountMismatchError(f"row count {got} differs from expected {want}")
+    return actual.sparkSession.createDataFrame([(got, want, got == want)],
+                                               "actual_rows long, expected_rows long, matches boolean")
 
 
 def reconcile(actual: DataFrame, expected: DataFrame, ignore: Iterable[str] = ()) -> DataFrame:

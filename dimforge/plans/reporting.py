@@ -94,21 +94,21 @@ def prescriber_trx_deciles(fact: DataFrame, products: DataFrame, prescribers: Da
                            brand: str = BRAND, groups: int = 10) -> DataFrame:
     """A brand's prescribers ranked by total prescriptions into ``groups`` near-equal volume groups.
 
-    Ranks come from the distributed dense numbering (no single-task window); the group of a rank
-    follows from the total count alone: ``min(groups, N)`` groups whose sizes differ by at most one,
+    Ranks come from the dense numbering; the group of a rank follows from the total count alone
+    (read once as a number): ``min(groups, N)`` groups whose sizes differ by at most one,
     larger groups first, the first group getting the highest decile.
     """
     totals = _prescriber_totals(fact, products, prescribers, brand).filter(F.col("total_trx") > 0)
     ranked = dense_surrogate_key(totals, [F.col("total_trx").desc(), F.col("prof_id").asc()], "_rank", base=0)
-    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    k = F.least(F.lit(groups), F.col("_n"))
-    size = F.floor(F.col("_n") / k)
-    big = F.col("_n") % k
-    r = F.col("_rank")
+    n = ranked.count()
+    if n == 0:
+        return ranked.select("prof_id", "total_trx", F.lit(None).cast("int").alias("decile"))
+    k = min(groups, n)
+    size, big = n // k, n % k
     cut = big * (size + 1)
+    r = F.col("_rank")
     group = F.when(r < cut, F.floor(r / (size + 1))).otherwise(big + F.floor((r - cut) / size))
-    return ranked.crossJoin(F.broadcast(n)).select(
-        "prof_id", "total_trx", (F.lit(groups) - group).cast("int").alias("decile"))
+    return ranked.select("prof_id", "total_trx", (F.lit(groups) - group).cast("int").alias("decile"))
 
 
 # ---------------------------------------------------------------------------------------------
