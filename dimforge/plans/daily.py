@@ -46,7 +46,7 @@ def _stage(steps: Sequence[Step], parallel: int) -> list[tuple]:
 
 def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                    ctx: RunContext | None = None, manifest: Sequence[str] = SOURCE_TABLES,
-                   brand: str = summary.BRAND, parallel: int = 4) -> DataFrame:
+                   brand: str = summary.BRAND, parallel: int = 8) -> DataFrame:
     """Run the daily load over the source tables in ``source_dir``; one status row per step."""
     wh = warehouse or Warehouse(spark)
     ctx = ctx or RunContext()

@@ -49,7 +49,7 @@ def _each(items: Sequence, fn, parallel: int) -> list:
 
 
 def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callable[[str], DataFrame],
-                    warehouse: Warehouse, layer: str = "raw", suffix: str = "", parallel: int = 4) -> DataFrame:
+                    warehouse: Warehouse, layer: str = "raw", suffix: str = "", parallel: int = 8) -> DataFrame:
     """Fully reload every table in ``manifest`` into ``layer``.
 
     Names compare ignoring case and load once; target = the lower-cased table name, without any
@@ -76,7 +76,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
 
 
 def promote_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[str], DataFrame],
-                   warehouse: Warehouse, layer: str = "curated", parallel: int = 4) -> DataFrame:
+                   warehouse: Warehouse, layer: str = "curated", parallel: int = 8) -> DataFrame:
     """Copy listed tables unchanged into ``layer``; one status row per distinct name."""
 
     def promote(name):
@@ -96,7 +96,7 @@ SCRATCH_SUFFIXES = ("_val", "_sql_copy", "_snowflakecopy", "_arch", "_july3rd",
 
 def archive_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[str], DataFrame],
                    warehouse: Warehouse, ctx: RunContext, layer: str = "archive",
-                   skip_suffixes: Sequence[str] = SCRATCH_SUFFIXES, parallel: int = 4) -> DataFrame:
+                   skip_suffixes: Sequence[str] = SCRATCH_SUFFIXES, parallel: int = 8) -> DataFrame:
     """Snapshot each non-scratch table T into ``T_arch`` with ``etl_create_date`` = run time.
 
     Names ending (case ignored) in a scratch suffix are ``skipped``; failures are reported as
