@@ -56,10 +56,36 @@ def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
                            (F.lit(base).cast("long") + F.col(_OFF) + position).alias(out))
 
 
-def row_number_in_group(df: DataFrame, partition_by: Sequence[Column | str], order_by: Sequence[Column],
-                        out: str = "rn") -> DataFrame:
-    """Number rows 1, 2, ... within each group in the given order."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by)))
+def row_number_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
+                        out: str = "rn", small_rows: int = 100_000,
+                        num_partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each group in the given order (ties in any order).
+
+    Beyond ``small_rows`` rows no group is numbered in one task: rows are range-partitioned on
+    (group, order), so a group holding a large share of the table spans several partitions,
+    sorted within each and checkpointed once. A group's rows in one partition are then numbered
+    from the count of its rows in earlier partitions (a table with one row per partition and
+    group) plus their position in the partition.
+    """
+    spark = df.sparkSession
+    group_cols = [F.col(c) for c in partition_by]
+    if small_rows and num_partitions is None and df.limit(small_rows + 1).count() <= small_rows:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_by)))
+    checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [c.asc_nulls_first() for c in group_cols] + list(order_by)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.withColumns({_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()})
+    keys = [_PID, *partition_by]
+    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias(_CNT), F.min(_MID).alias("_rn_first"))
+    before = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_rn_first", F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
+    cond = F.col(f"t.{_PID}") == F.col(f"o.{_PID}")
+    for c in partition_by:
+        cond = cond & F.col(f"t.{c}").eqNullSafe(F.col(f"o.{c}"))
+    numbered = tagged.alias("t").join(offsets.alias("o"), cond)
+    rank = F.col(f"o.{_OFF}") + F.col(f"t.{_MID}") - F.col("o._rn_first") + 1
+    return numbered.select(*[F.col(f"t.{c}") for c in df.columns], rank.cast("int").alias(out))
 
 
 def unique_surrogate_key(df: DataFrame, out: str, base: int = 10_000_000) -> DataFrame:

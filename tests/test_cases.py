@@ -256,3 +256,17 @@ def test_archive_skips_and_reports(spark, warehouse):
     assert out["orders_test"]["status"] == "skipped" and out["missing"]["status"] == "failed"
     arch = warehouse.read("archive", "orders_arch")
     assert "etl_create_date" in arch.columns and arch.count() == 4
+
+
+def test_row_number_in_group_distributed_matches_window(spark):
+    from pyspark.sql import Window
+
+    from dimforge.operators.keys import row_number_in_group
+
+    # One hot group holds most rows, plus small groups and a NULL group.
+    rows = [("hot", i) for i in range(400)] + [("a", i) for i in range(5)] + [(None, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(3)
+    order = [F.col("v").desc()]
+    got = row_number_in_group(df, ["g"], order, "rn", num_partitions=6)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
