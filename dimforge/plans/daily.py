@@ -1,5 +1,8 @@
-"""The daily load, end to end: ingest, dimensions, summary, reconciliation, promotion, archive,
-audit and run timing, in that order, over one warehouse.
+"""The daily load, end to end: ingest, dimensions, fact quality, summaries, reconciliation,
+promotion, archive, audit and run timing, in that order, over one warehouse.
+
+The unassigned-territory counts are checked against the previous load's table before publishing;
+the brand summary is reconciled against the previous load's summary.
 
 Each step is a Spark job (or a few) over the tables the previous stages stored; the function only
 sequences the stages and gathers one status row per step. Builds within a stage do not depend on
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dimforge.context import RunContext
 from dimforge.operators.dimension import sync_dimension
-from dimforge.plans import audit, dimensions, prescriber, summary
+from dimforge.plans import audit, dimensions, prescriber, quality, summary
 from dimforge.sources.bulk import archive_tables, ingest_manifest, promote_tables
 from dimforge.sources.tables import TableFolder, Warehouse
 
@@ -80,11 +83,35 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
             raw("media_plan"), "MEDIA_VENDOR", ctx), "dim_media_plan")),
     ], parallel)
 
+    def unassigned() -> int:
+        rows = dimensions.dim_unassigned_territory(raw("territories"), ctx)
+        if wh.exists("dw", "dim_unassigned_territory"):
+            last = wh.read("dw", "dim_unassigned_territory").groupBy("period").agg(
+                F.count(F.lit(1)).alias("expected_rows"))
+            dimensions.check_period_counts(rows, last)
+        return wh.replace(rows, "dw", "dim_unassigned_territory", ["period"]).count()
+
+    def quarantine() -> int:
+        classified = quality.rx_fact_quarantine(raw("rx_fact"), raw("prescribers"), raw("products"))
+        wh.replace(classified.filter(F.col("reason") == "valid").drop("reason"), "dw", "rx_fact_clean")
+        return wh.replace(classified.filter(F.col("reason") != "valid"), "dw", "rx_fact_quarantine").count()
+
+    done += _stage([
+        ("dimension", "dw.dim_team_prior_changes", store(lambda: dimensions.dim_team_prior(raw("teams")),
+                                                         "dim_team_prior_changes")),
+        ("dimension", "dw.dim_unassigned_territory", unassigned),
+        ("fact_quality", "dw.rx_fact_quarantine", quarantine),
+    ], parallel)
+
     previous = None
     if wh.exists("dw", "prescriber_brand_summary"):
         previous = wh.replace(wh.read("dw", "prescriber_brand_summary"), "dw", "prescriber_brand_summary_previous")
-    done += _stage([("summary", "dw.prescriber_brand_summary", store(lambda: summary.prescriber_brand_summary(
-        raw("rx_fact"), raw("products"), raw("prescribers"), brand, ctx=ctx), "prescriber_brand_summary"))], 1)
+    done += _stage([
+        ("summary", "dw.prescriber_brand_summary", store(lambda: summary.prescriber_brand_summary(
+            raw("rx_fact"), raw("products"), raw("prescribers"), brand, ctx=ctx), "prescriber_brand_summary")),
+        ("summary", "dw.prescriber_summary_all_brands", store(lambda: summary.prescriber_summary_all_brands(
+            raw("rx_fact"), raw("products"), raw("prescribers"), ctx=ctx), "prescriber_summary_all_brands")),
+    ], parallel)
     if previous is not None:
         done += _stage([("reconcile", "dw.prescriber_brand_summary", lambda: summary.reconcile_summary(
             wh.read("dw", "prescriber_brand_summary"), previous).count())], 1)
