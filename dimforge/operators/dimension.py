@@ -58,9 +58,9 @@ def sync_dimension(target: DataFrame, source: DataFrame, spec: DimensionSpec, ct
     One row per source key; target-only keys are deleted. Attributes and fingerprint come from
     the source. Unchanged rows keep their surrogate key, ``add_date`` and ``change_date``; changed
     rows keep key and ``add_date`` and get ``change_date`` = run time; new rows get both dates =
-    run time and surrogate keys after the target's greatest, in business-key order. A repeated source key raises
-    before anything is computed. ``dirty_flag`` is false unless ``reset_dirty`` is off, when it
-    marks the rows this sync touched.
+    run time and surrogate keys after the target's greatest, in business-key order. A repeated
+    source key raises before anything is computed. ``dirty_flag`` is false unless
+    ``reset_dirty`` is off, when it marks the rows this sync touched.
     """
     assert_unique(source, spec.keys, "source")
     src = source.select(*spec.business_columns).withColumn(spec.hash_col, spec.fingerprint())
