@@ -140,6 +140,37 @@ def prescriber_summary_all_brands_job(spark: SparkSession, source_dir: str,
     return (warehouse or Warehouse(spark)).replace(result, "dw", "prescriber_summary_all_brands")
 
 
+def prescriber_summary_incremental_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                                       brand: str = BRAND, data_week: dt.date | str = DATA_WEEK,
+                                       ctx: RunContext | None = None,
+                                       table: str = "prescriber_brand_summary") -> DataFrame:
+    """Bring the stored brand summary up to date with the fact rows landed since the last run.
+
+    The stored table ``dw.<table>`` and a one-row high-water mark ``dw.<table>_watermark`` (the
+    greatest ``load_ts`` already merged) are the state. Only rows with a later ``load_ts`` are read,
+    a filter Parquet pushdown applies to row groups, and their spans are merged into the stored
+    ones, late weeks included. The first run builds the summary from the whole fact. A run that
+    stops after storing the summary but before moving the mark merges the same rows again on the
+    next run, which changes nothing because spans merge with ``min`` and ``max``. Loads are
+    assumed to stamp ``load_ts`` later than every row of earlier loads.
+    """
+    wh = warehouse or Warehouse(spark)
+    fact, products, prescribers = _inputs(spark, source_dir)
+    mark_name = f"{table}_watermark"
+    if wh.exists("dw", table) and wh.exists("dw", mark_name):
+        mark = wh.read("dw", mark_name).first()["merged_through"]
+        increment = fact if mark is None else fact.filter(F.col("load_ts") > F.lit(mark))
+        high = increment.agg(F.max("load_ts").alias("_new")).select(
+            F.coalesce(F.col("_new"), F.lit(mark).cast("timestamp_ntz")).alias("merged_through"))
+        stored = wh.rewrite("dw", table, lambda old: summary_incremental(
+            old, increment, products, prescribers, brand, data_week, ctx))
+    else:
+        high = fact.agg(F.max("load_ts").alias("merged_through"))
+        stored = wh.replace(prescriber_brand_summary(fact, products, prescribers, brand, data_week, ctx), "dw", table)
+    wh.replace(high, "dw", mark_name)
+    return stored
+
+
 def new_writers_per_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, products, prescribers = _inputs(spark, source_dir)
     return new_writers_per_week(prescriber_summary_all_brands(fact, products, prescribers))
