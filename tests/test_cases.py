@@ -270,3 +270,48 @@ def test_row_number_in_group_distributed_matches_window(spark):
     got = row_number_in_group(df, ["g"], order, "rn", num_partitions=6)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_sketch_counts_small_groups_exactly_and_nulls_as_zero(spark):
+    from dimforge.plans.reporting import approx_prescribers_per_brand, approx_prescribers_per_brand_week, \
+        prescriber_sketches
+
+    week = D(2024, 1, 5)
+    facts = [(p, 1, week) for p in range(19)] + [(None, 2, week), (None, 2, week)] + [(5, 2, D(2024, 1, 12))]
+    fact = spark.createDataFrame(facts, "prof_id long, internal_prod_id long, date_id_week date")
+    products = spark.createDataFrame([(1, 500, "A"), (2, 600, "B")],
+                                     "internal_prod_id long, brand_id long, brand_name string")
+    got = {(r["brand_id"], r["week"]): r["approx_prescribers"]
+           for r in approx_prescribers_per_brand_week(fact, products).collect()}
+    assert got == {(500, week): 19, (600, week): 0, (600, D(2024, 1, 12)): 1}
+    reach = {r["brand_id"]: r["approx_prescribers"]
+             for r in approx_prescribers_per_brand(prescriber_sketches(fact, products)).collect()}
+    assert reach == {500: 19, 600: 1}
+
+
+def test_percentiles_and_deciles_against_brute_force(spark):
+    import math
+
+    from dimforge.plans.reporting import approx_trx_percentiles_by_brand, prescriber_trx_deciles
+
+    totals = {p: float((p * 37) % 101) for p in range(1, 241)}
+    facts = [(p, 1, t / 2) for p, t in totals.items()] * 2 + [(None, 1, 5.0), (999, 1, 7.0), (3, 1, None)]
+    fact = spark.createDataFrame(facts, "prof_id long, internal_prod_id long, trx_cnt double")
+    products = spark.createDataFrame([(1, 500, "VELORIX")], "internal_prod_id long, brand_id long, brand_name string")
+    prescribers = spark.createDataFrame([(p,) for p in totals], "prof_id long")
+    row = approx_trx_percentiles_by_brand(fact, products, prescribers).first()
+    ordered = sorted(totals.values())
+    n = len(ordered)
+    assert row["prescribers"] == n
+    for q, got in ((0.5, row["p50"]), (0.9, row["p90"])):
+        want = math.ceil(q * n)
+        assert any(abs(i + 1 - want) <= max(1, 0.01 * n) for i, v in enumerate(ordered) if v == got)
+    deciles = {r["prof_id"]: r["decile"] for r in prescriber_trx_deciles(fact, products, prescribers).collect()}
+    ranked = sorted((p for p, t in totals.items() if t > 0), key=lambda p: (-totals[p], p))
+    sizes = [len(ranked) // 10 + (1 if i < len(ranked) % 10 else 0) for i in range(10)]
+    want, start = {}, 0
+    for g, size in enumerate(sizes):
+        for p in ranked[start:start + size]:
+            want[p] = 10 - g
+        start += size
+    assert deciles == want
