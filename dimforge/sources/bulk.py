@@ -25,12 +25,13 @@ class TargetCollisionError(ValueError):
 
 
 def _distinct_ci(names: Iterable[str]) -> list[str]:
+    """Names in first-seen order, repeats ignoring case dropped; the first spelling is kept."""
     seen, out = set(), []
     for n in names:
         k = n.lower()
         if k not in seen:
             seen.add(k)
-            out.append(k)
+            out.append(n)
     return out
 
 
@@ -60,17 +61,17 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
     sources = _distinct_ci(manifest)
     targets: dict[str, str] = {}
     for s in sources:
-        t = s.rsplit(".", 1)[-1] + suffix.lower()
-        if t in targets and targets[t] != s:
+        t = s.lower().rsplit(".", 1)[-1] + suffix.lower()
+        if t in targets and targets[t].lower() != s.lower():
             raise TargetCollisionError(f"sources {targets[t]!r} and {s!r} both map to {t!r}")
         targets[t] = s
 
     def load(item):
         target, source = item
         try:
-            return target, source, _copy(reader(source), warehouse, layer, target), "loaded"
+            return target, source.lower(), _copy(reader(source), warehouse, layer, target), "loaded"
         except Exception:
-            return target, source, None, "failed"
+            return target, source.lower(), None, "failed"
 
     return spark.createDataFrame(_each(list(targets.items()), load, parallel), STATUS_SCHEMA)
 
@@ -81,9 +82,9 @@ def promote_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[
 
     def promote(name):
         try:
-            return name, _copy(reader(name), warehouse, layer, name), "promoted"
+            return name.lower(), _copy(reader(name), warehouse, layer, name.lower()), "promoted"
         except Exception:
-            return name, None, "failed"
+            return name.lower(), None, "failed"
 
     rows = _each(_distinct_ci(names), promote, parallel)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
@@ -104,14 +105,15 @@ def archive_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[
     """
 
     def snapshot(name):
-        if any(name.endswith(s.lower()) for s in skip_suffixes):
-            return name, None, None, "skipped"
-        archive = f"{name}_arch"
+        low = name.lower()
+        if any(low.endswith(s.lower()) for s in skip_suffixes):
+            return low, None, None, "skipped"
+        archive = f"{low}_arch"
         try:
             df = reader(name).withColumn("etl_create_date", ctx.ts())
-            return name, archive, _copy(df, warehouse, layer, archive), "archived"
+            return low, archive, _copy(df, warehouse, layer, archive), "archived"
         except Exception:
-            return name, None, None, "failed"
+            return low, None, None, "failed"
 
     rows = _each(_distinct_ci(names), snapshot, parallel)
     return spark.createDataFrame(rows, "table_name string, archive_name string, row_count bigint, status string")

@@ -103,3 +103,17 @@ def test_ingest_from_database_by_manifest(spark, warehouse):
     out = {r["target_table"]: (r["row_count"], r["status"])
            for r in ingest_manifest(spark, ["facts", "DIMS", "nope"], reader, warehouse).collect()}
     assert out == {"facts": (500, "loaded"), "dims": (1, "loaded"), "nope": (None, "failed")}
+
+
+def test_keyword_and_digit_table_names(spark, warehouse):
+    from dimforge.sources.bulk import ingest_manifest
+    from dimforge.sources.jdbc import jdbc_reader, quote_identifier
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc_write(spark.range(3), url, quote_identifier("ORDER"))
+    jdbc_write(spark.range(2), url, quote_identifier("1ST_TABLE"))
+    out = {r["target_table"]: r["row_count"]
+           for r in ingest_manifest(spark, ["ORDER", "1ST_TABLE"], jdbc_reader(spark, url, quote='"'),
+                                    warehouse).collect()}
+    assert out == {"order": 3, "1st_table": 2}
+    assert quote_identifier('s."x"') == '"s"."""x"""'
