@@ -63,3 +63,10 @@ def test_attach_scalar_and_union(spark):
         attach_scalar(spark.range(3), control.unionAll(control), "current_week", "rx_data_date")
     u = union_by_name(spark.range(1), spark.range(2), spark.range(3))
     assert u.count() == 6
+
+
+def test_run_context_now_reads_clock_once(spark):
+    ctx = RunContext.now(spark, client="demo")
+    assert isinstance(ctx.run_ts, dt.datetime) and ctx.user and ctx.client == "demo"
+    row = spark.range(1).select(ctx.ts().alias("a"), ctx.ts_ntz().alias("b"), ctx.date().alias("c")).first()
+    assert row["a"] == ctx.run_ts and row["b"] == ctx.run_ts and row["c"] == ctx.run_date

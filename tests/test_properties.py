@@ -63,3 +63,34 @@ def test_dense_keys_match_global_row_number(spark, keys, in_parts, out_parts):
     got = sorted((r["k"], r["sk"]) for r in dense_surrogate_key(df, [F.col("k").asc()], "sk", 7,
                                                                   num_partitions=out_parts).collect())
     assert got == [(k, 7 + i) for i, k in enumerate(sorted(keys))]
+
+
+@SETTINGS
+@given(st.dictionaries(st.integers(0, 30), st.tuples(values, values), max_size=15),
+       st.dictionaries(st.integers(0, 30), st.tuples(values, values), max_size=15))
+def test_sync_equals_update_insert_delete_reset(spark, old, new):
+    from pyspark.sql import functions as F
+
+    from dimforge.operators.changes import delete_absent, update_where
+    from dimforge.operators.dimension import insert_missing, merge_update
+
+    ts = dt.datetime(2024, 1, 1)
+    rows = [(100 + k, k, v, w, None, ts, ts, False) for k, (v, w) in old.items()]
+    target = spark.createDataFrame(rows, "sk long, k long, v string, w string, dw_hash string, add_date timestamp, "
+                                         "change_date timestamp, dirty_flag boolean")
+    target = target.withColumn("dw_hash", hash_skip_nulls([F.col("k"), F.coalesce("v", F.lit("~")),
+                                                           F.coalesce("w", F.lit("~"))]))
+    source = spark.createDataFrame([(k, v, w) for k, (v, w) in new.items()], "k long, v string, w string")
+    sound = DimensionSpec(keys=("k",), attributes=("v", "w"), surrogate_key="sk",
+                          fingerprint=lambda: hash_skip_nulls([F.col("k"), F.coalesce("v", F.lit("~")),
+                                                               F.coalesce("w", F.lit("~"))]))
+    ctx = RunContext()
+    synced = sync_dimension(target, source, sound, ctx)
+    stepwise = merge_update(target, source, sound, ctx)
+    stepwise = insert_missing(stepwise, source, sound, ctx)
+    hashes = source.withColumn("dw_hash", sound.fingerprint())
+    stepwise = delete_absent(stepwise, hashes)
+    stepwise = update_where(stepwise, {"dirty_flag": F.lit(False)})
+    cols = ["k", "v", "w", "dw_hash", "add_date", "change_date", "dirty_flag"]
+    assert sorted(map(tuple, synced.select(cols).collect()), key=repr) == \
+        sorted(map(tuple, stepwise.select(cols).collect()), key=repr)
