@@ -205,7 +205,7 @@ def dim_specialty_exclusion(src: DataFrame, prior: DataFrame, ctx: RunContext) -
         F.when(kind == "unchanged", prior_change).otherwise(run).alias("change_date"),
         F.lit(False).alias("dirty_flag"))
     order = [F.col("team_id").desc_nulls_last(), F.col("spec_cd").asc_nulls_first()]
-    numbered = dense_surrogate_key(state, order, "_exclusion_id", KEY_BASE)
+    numbered = dense_surrogate_key(state, order, "_exclusion_id", KEY_BASE, size_bound=src)
     return numbered.select(F.col("_exclusion_id").cast("string").alias("internal_exclusion_id"),
                            *EXCLUSION_COLUMNS, "dw_hash", "add_date", "change_date", "dirty_flag")
 

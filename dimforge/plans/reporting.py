@@ -99,7 +99,8 @@ def prescriber_trx_deciles(fact: DataFrame, products: DataFrame, prescribers: Da
     larger groups first, the first group getting the highest decile.
     """
     totals = _prescriber_totals(fact, products, prescribers, brand).filter(F.col("total_trx") > 0)
-    ranked = dense_surrogate_key(totals, [F.col("total_trx").desc(), F.col("prof_id").asc()], "_rank", base=0)
+    ranked = dense_surrogate_key(totals, [F.col("total_trx").desc(), F.col("prof_id").asc()], "_rank", base=0,
+                                 size_bound=prescribers)
     n = ranked.count()
     if n == 0:
         return ranked.select("prof_id", "total_trx", F.lit(None).cast("int").alias("decile"))
