@@ -315,3 +315,12 @@ def test_percentiles_and_deciles_against_brute_force(spark):
             want[p] = 10 - g
         start += size
     assert deciles == want
+
+
+def test_unassigned_count_check_stops_before_publishing(spark, data_root, warehouse):
+    from dimforge.plans.dimensions import dim_unassigned_territory_job
+
+    folder = f"{data_root}/sf0.001"
+    with pytest.raises(CountMismatchError, match="expected 999"):
+        dim_unassigned_territory_job(spark, folder, {"CURR": 999, "FUTURE": 0, "PRIOR": 0}, warehouse=warehouse)
+    assert not warehouse.exists("dw", "dim_unassigned_territory")
