@@ -11,6 +11,7 @@ each other, so they are submitted together (up to ``parallel`` at a time) and sh
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +27,9 @@ from dimforge.sources.tables import TableFolder, Warehouse
 
 SOURCE_TABLES = ("rx_fact", "prescribers", "prescriber_dim", "products", "specialties", "exclusions",
                  "exclusion_dim", "teams", "territories", "media_plan", "load_history", "landing_files")
-STEP_SCHEMA = "step_no int, step string, target string, row_count bigint, status string, seconds double"
+STEP_SCHEMA = "step_no int, step string, target string, row_count bigint, status string, seconds double, note string"
+HISTORY_SCHEMA = ("table_name string, version long, load_ts timestamp_ntz, user_name string, operation string, "
+                  "run_id long, start_ts timestamp_ntz, rows_written long, status string")
 
 Step = tuple[str, str, Callable[[], int]]
 
@@ -65,6 +68,23 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     def store(df_fn, name, partition_by=None):
         return lambda: wh.replace(df_fn(), "dw", name, partition_by).count()
 
+    previous = None
+    if wh.exists("dw", "prescriber_brand_summary"):
+        previous = wh.replace(wh.read("dw", "prescriber_brand_summary"), "dw", "prescriber_brand_summary_previous")
+
+    def unassigned() -> int:
+        rows = dimensions.dim_unassigned_territory(raw("territories"), ctx)
+        if wh.exists("dw", "dim_unassigned_territory"):
+            last = wh.read("dw", "dim_unassigned_territory").groupBy("period").agg(
+                F.count(F.lit(1)).alias("expected_rows"))
+            dimensions.check_period_counts(rows, last)
+        return wh.replace(rows, "dw", "dim_unassigned_territory", ["period"]).count()
+
+    def quarantine() -> int:
+        split = quality.split_fact(raw("rx_fact"), raw("prescribers"), raw("products"), wh)
+        return split.filter(F.col("reason") != "valid").count()
+
+    # Builds below read only the raw layer and do not depend on each other.
     done += _stage([
         ("dimension", "dw.prescriber_dim", store(lambda: sync_dimension(
             prescriber.stored_dimension(raw("prescriber_dim")), raw("prescribers"), prescriber.SPEC, ctx),
@@ -81,41 +101,21 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
                                                   "dim_sales_force", ["period"])),
         ("dimension", "dw.dim_media_plan", store(lambda: dimensions.dim_media_plan(
             raw("media_plan"), "MEDIA_VENDOR", ctx), "dim_media_plan")),
-    ], parallel)
-
-    def unassigned() -> int:
-        rows = dimensions.dim_unassigned_territory(raw("territories"), ctx)
-        if wh.exists("dw", "dim_unassigned_territory"):
-            last = wh.read("dw", "dim_unassigned_territory").groupBy("period").agg(
-                F.count(F.lit(1)).alias("expected_rows"))
-            dimensions.check_period_counts(rows, last)
-        return wh.replace(rows, "dw", "dim_unassigned_territory", ["period"]).count()
-
-    def quarantine() -> int:
-        classified = quality.rx_fact_quarantine(raw("rx_fact"), raw("prescribers"), raw("products"))
-        wh.replace(classified.filter(F.col("reason") == "valid").drop("reason"), "dw", "rx_fact_clean")
-        return wh.replace(classified.filter(F.col("reason") != "valid"), "dw", "rx_fact_quarantine").count()
-
-    done += _stage([
         ("dimension", "dw.dim_team_prior_changes", store(lambda: dimensions.dim_team_prior(raw("teams")),
                                                          "dim_team_prior_changes")),
         ("dimension", "dw.dim_unassigned_territory", unassigned),
         ("fact_quality", "dw.rx_fact_quarantine", quarantine),
-    ], parallel)
-
-    previous = None
-    if wh.exists("dw", "prescriber_brand_summary"):
-        previous = wh.replace(wh.read("dw", "prescriber_brand_summary"), "dw", "prescriber_brand_summary_previous")
-    done += _stage([
         ("summary", "dw.prescriber_brand_summary", store(lambda: summary.prescriber_brand_summary(
             raw("rx_fact"), raw("products"), raw("prescribers"), brand, ctx=ctx), "prescriber_brand_summary")),
         ("summary", "dw.prescriber_summary_all_brands", store(lambda: summary.prescriber_summary_all_brands(
             raw("rx_fact"), raw("products"), raw("prescribers"), ctx=ctx), "prescriber_summary_all_brands")),
     ], parallel)
+
     if previous is not None:
         done += _stage([("reconcile", "dw.prescriber_brand_summary", lambda: summary.reconcile_summary(
             wh.read("dw", "prescriber_brand_summary"), previous).count())], 1)
 
+    # Each copy stage already runs its tables concurrently; the stages themselves run in turn.
     done += _stage([("promote", "curated", lambda: promote_tables(
         spark, loaded, raw.table, wh, "curated", parallel).filter(F.col("status") == "promoted").count())], 1)
     done += _stage([("archive", "archive", lambda: archive_tables(
@@ -126,5 +126,26 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     done += _stage([("audit", "audit.load_audit_log", lambda: audit.load_audit_log_job(
         spark, raw("load_history"), monitored, ctx, wh).count())], 1)
 
-    done.append(("run_duration", None, None, "ok", time.monotonic() - started))
-    return spark.createDataFrame([(i + 1, *row) for i, row in enumerate(done)], STEP_SCHEMA)
+    timing = _record_run(spark, wh, ctx, done, started)
+    rows = [(i + 1, *row, None) for i, row in enumerate(done)]
+    rows.append((len(rows) + 1, "run_duration", "audit.load_runs", timing["total_run_time_seconds"], "ok",
+                 time.monotonic() - started, f"{timing['duration_label']}, started {timing['start_label']}"))
+    return spark.createDataFrame(rows, STEP_SCHEMA)
+
+
+def _record_run(spark: SparkSession, wh: Warehouse, ctx: RunContext, done: list[tuple], started: float):
+    """Append one commit record per step to ``audit.load_runs`` and time the run from that history.
+
+    The run's wall clock starts at ``ctx.run_ts``; each step's commit time is the start plus the
+    elapsed time at which it finished, so the duration follows from the recorded history alone.
+    """
+    run_id = int(ctx.run_ts.strftime("%Y%m%d%H%M%S"))
+    elapsed = 0.0
+    rows = []
+    for i, (step, target, n, status, seconds) in enumerate(done):
+        begin = ctx.run_ts + dt.timedelta(seconds=elapsed)
+        elapsed += seconds
+        rows.append((target or step, run_id * 1000 + i, ctx.run_ts + dt.timedelta(seconds=elapsed), ctx.user, step,
+                     run_id, begin, n, "SUCCEEDED" if status == "ok" else "FAILED"))
+    history = wh.append(spark.createDataFrame(rows, HISTORY_SCHEMA), "audit", "load_runs")
+    return audit.run_duration(history.filter(F.col("run_id") == run_id)).first()

@@ -96,16 +96,22 @@ def rx_fact_quality_report_job(spark: SparkSession, source_dir: str) -> DataFram
     return rx_fact_quality_report(src("rx_fact"), src("prescribers"), src("products"))
 
 
-def rx_fact_quarantine_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def split_fact(fact: DataFrame, prescribers: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write valid rows to ``dw.rx_fact_clean`` and the rest, with reason, to ``dw.rx_fact_quarantine``.
 
     The classified fact is checkpointed once, so both tables come from one computation; each is a
-    full replacement, so a rerun after a stop yields the same two tables.
+    full replacement, so a rerun after a stop yields the same two tables. Returns every row with
+    its reason, read back from the two tables.
     """
-    src = TableFolder(spark, source_dir)
-    wh = warehouse or Warehouse(spark)
-    checkpoint_dir(spark)
-    classified = rx_fact_quarantine(src("rx_fact"), src("prescribers"), src("products")).checkpoint(eager=True)
-    clean = wh.replace(classified.filter(F.col("reason") == "valid").select(*FACT_COLUMNS), "dw", "rx_fact_clean")
-    held = wh.replace(classified.filter(F.col("reason") != "valid"), "dw", "rx_fact_quarantine")
+    checkpoint_dir(fact.sparkSession)
+    classified = rx_fact_quarantine(fact, prescribers, products).checkpoint(eager=True)
+    clean = warehouse.replace(classified.filter(F.col("reason") == "valid").select(*FACT_COLUMNS), "dw",
+                              "rx_fact_clean")
+    held = warehouse.replace(classified.filter(F.col("reason") != "valid"), "dw", "rx_fact_quarantine")
     return clean.withColumn("reason", F.lit("valid")).unionByName(held)
+
+
+def rx_fact_quarantine_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Split the delivered fact into the clean fact table and the quarantine table."""
+    src = TableFolder(spark, source_dir)
+    return split_fact(src("rx_fact"), src("prescribers"), src("products"), warehouse or Warehouse(spark))
