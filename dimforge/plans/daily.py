@@ -1,8 +1,10 @@
 """The daily load, end to end: ingest, dimensions, fact quality, summaries, reconciliation,
 promotion, archive, audit and run timing, in that order, over one warehouse.
 
-The unassigned-territory counts are checked against the previous load's table before publishing;
-the brand summary is reconciled against the previous load's summary.
+The unassigned-territory counts are checked before publishing against a validation table of
+expected counts per period (``dw.dim_unassigned_territory_validation``: ``period``,
+``expected_rows``) when one is provided; the brand summary is reconciled against the previous
+load's summary.
 
 Each step is a Spark job (or a few) over the tables the previous stages stored; the function only
 sequences the stages and gathers one status row per step. Builds within a stage do not depend on
@@ -74,10 +76,8 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
     def unassigned() -> int:
         rows = dimensions.dim_unassigned_territory(raw("territories"), ctx)
-        if wh.exists("dw", "dim_unassigned_territory"):
-            last = wh.read("dw", "dim_unassigned_territory").groupBy("period").agg(
-                F.count(F.lit(1)).alias("expected_rows"))
-            dimensions.check_period_counts(rows, last)
+        if wh.exists("dw", "dim_unassigned_territory_validation"):
+            dimensions.check_period_counts(rows, wh.read("dw", "dim_unassigned_territory_validation"))
         return wh.replace(rows, "dw", "dim_unassigned_territory", ["period"]).count()
 
     def quarantine() -> int:

@@ -18,3 +18,12 @@ def test_daily_load_twice(spark, data_root, warehouse):
     clean = warehouse.read("dw", "rx_fact_clean").count()
     held = warehouse.read("dw", "rx_fact_quarantine").count()
     assert clean + held == spark.read.parquet(f"{folder}/rx_fact.parquet").count()
+
+
+def test_daily_load_validates_unassigned_counts(spark, data_root, warehouse):
+    bad = spark.createDataFrame([("CURR", 10_000)], "period string, expected_rows long")
+    warehouse.replace(bad, "dw", "dim_unassigned_territory_validation")
+    steps = {r["target"]: r["status"] for r in daily_load_run(spark, f"{data_root}/sf0.001", warehouse).collect()}
+    assert steps["dw.dim_unassigned_territory"] == "failed: CountMismatchError"
+    assert not warehouse.exists("dw", "dim_unassigned_territory")
+    assert steps["dw.prescriber_brand_summary"] == "ok"
