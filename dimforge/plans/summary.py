@@ -83,11 +83,12 @@ def summary_incremental(stored: DataFrame, increment: DataFrame, products: DataF
 
     The increment's spans are merged with the stored spans (least firsts, greatest lasts) and the
     writer types are recomputed, so history is never re-read. Because ``min`` and ``max`` are
-    idempotent, merging the same increment twice gives the same table.
+    idempotent, merging the same increment twice gives the same table. The merged spans are
+    kept for the prescribers known today, as a rebuild would.
     """
-    new_spans = brand_spans(increment, products, prescribers, brand)
+    new_spans = activity_span(brand_fact(increment, products, brand), KEYS)
     old_spans = stored.select(*KEYS, "first_rx_week", "first_rx_mth", "last_rx_week", "last_rx_mth")
-    merged = merge_spans(old_spans.unionByName(new_spans), KEYS)
+    merged = known_prescribers(merge_spans(old_spans.unionByName(new_spans), KEYS), prescribers)
     return finish(merged, data_week, ctx or RunContext())
 
 
