@@ -58,3 +58,10 @@ def test_summary_aggregates_before_joining_prescribers(src):
     fact = next(i for i, line in enumerate(lines) if "rx_fact.parquet" in line)
     pres = next(i for i, line in enumerate(lines) if "prescribers.parquet" in line)
     assert join < agg < fact < pres, "prescribers must join the aggregate, not the raw fact"
+
+
+def test_no_cartesian_or_nested_loop_joins(src):
+    for name, df in _builds(src).items():
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
