@@ -4,7 +4,8 @@ promotion, archive, audit and run timing, in that order, over one warehouse.
 The unassigned-territory counts are checked before publishing against a validation table of
 expected counts per period (``dw.dim_unassigned_territory_validation``: ``period``,
 ``expected_rows``) when one is provided; the brand summary is reconciled against the previous
-load's summary.
+load's summary. The brand summary itself is refreshed incrementally: only fact rows landed after
+the stored load-time mark are merged into it.
 
 Each step is a Spark job (or a few) over the tables the previous stages stored; the function only
 sequences the stages and gathers one status row per step. Builds within a stage do not depend on
@@ -105,8 +106,8 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
                                                          "dim_team_prior_changes")),
         ("dimension", "dw.dim_unassigned_territory", unassigned),
         ("fact_quality", "dw.rx_fact_quarantine", quarantine),
-        ("summary", "dw.prescriber_brand_summary", store(lambda: summary.prescriber_brand_summary(
-            raw("rx_fact"), raw("products"), raw("prescribers"), brand, ctx=ctx), "prescriber_brand_summary")),
+        ("summary", "dw.prescriber_brand_summary", lambda: summary.refresh_summary(
+            raw("rx_fact"), raw("products"), raw("prescribers"), wh, brand, ctx=ctx).count()),
         ("summary", "dw.prescriber_summary_all_brands", store(lambda: summary.prescriber_summary_all_brands(
             raw("rx_fact"), raw("products"), raw("prescribers"), ctx=ctx), "prescriber_summary_all_brands")),
     ], parallel)

@@ -141,10 +141,9 @@ def prescriber_summary_all_brands_job(spark: SparkSession, source_dir: str,
     return (warehouse or Warehouse(spark)).replace(result, "dw", "prescriber_summary_all_brands")
 
 
-def prescriber_summary_incremental_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                                       brand: str = BRAND, data_week: dt.date | str = DATA_WEEK,
-                                       ctx: RunContext | None = None,
-                                       table: str = "prescriber_brand_summary") -> DataFrame:
+def refresh_summary(fact: DataFrame, products: DataFrame, prescribers: DataFrame, warehouse: Warehouse,
+                    brand: str = BRAND, data_week: dt.date | str = DATA_WEEK, ctx: RunContext | None = None,
+                    table: str = "prescriber_brand_summary") -> DataFrame:
     """Bring the stored brand summary up to date with the fact rows landed since the last run.
 
     The stored table ``dw.<table>`` and a one-row high-water mark ``dw.<table>_watermark`` (the
@@ -155,8 +154,7 @@ def prescriber_summary_incremental_job(spark: SparkSession, source_dir: str, war
     next run, which changes nothing because spans merge with ``min`` and ``max``. Loads are
     assumed to stamp ``load_ts`` later than every row of earlier loads.
     """
-    wh = warehouse or Warehouse(spark)
-    fact, products, prescribers = _inputs(spark, source_dir)
+    wh = warehouse
     mark_name = f"{table}_watermark"
     if wh.exists("dw", table) and wh.exists("dw", mark_name):
         mark = wh.read("dw", mark_name).first()["merged_through"]
@@ -172,6 +170,15 @@ def prescriber_summary_incremental_job(spark: SparkSession, source_dir: str, war
     return stored
 
 
+def prescriber_summary_incremental_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                                       brand: str = BRAND, data_week: dt.date | str = DATA_WEEK,
+                                       ctx: RunContext | None = None,
+                                       table: str = "prescriber_brand_summary") -> DataFrame:
+    """:func:`refresh_summary` over the input tables in ``source_dir``."""
+    fact, products, prescribers = _inputs(spark, source_dir)
+    return refresh_summary(fact, products, prescribers, warehouse or Warehouse(spark), brand, data_week, ctx, table)
+
+
 def new_writers_per_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, products, prescribers = _inputs(spark, source_dir)
     return new_writers_per_week(prescriber_summary_all_brands(fact, products, prescribers))
