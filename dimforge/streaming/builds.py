@@ -1,4 +1,8 @@
-"""Streaming versions of the prescriber summary, the load monitor and the landing-feed watch."""
+"""Streaming versions of the prescriber summary, the load monitor and the landing-feed watch.
+
+With ``available_now`` (the default) a build processes every file present, stops and returns the
+published table; otherwise it keeps running and returns the started ``StreamingQuery``.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,7 @@ from dimforge.streaming.common import parquet_stream, run_complete, stream_locat
 def prescriber_summary_stream(spark: SparkSession, fact_path: str, products: DataFrame, prescribers: DataFrame,
                               warehouse: Warehouse, brand: str = BRAND, data_week: dt.date | str = DATA_WEEK,
                               ctx: RunContext | None = None, max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> DataFrame:
+                              available_now: bool = True, table: str | None = None) -> DataFrame:
     """Keep one brand's summary current as fact files land; late rows still move first and last.
 
     No watermark is set: the state holds one row per (prescriber, brand), bounded by the
@@ -26,20 +30,21 @@ def prescriber_summary_stream(spark: SparkSession, fact_path: str, products: Dat
     other. Each batch publishes the summary for the prescribers known at that moment.
     """
     ctx = ctx or RunContext()
-    checkpoint, table = stream_location(spark, warehouse, "prescriber_summary_stream", fact_path)
+    checkpoint, table = stream_location(spark, warehouse, "prescriber_summary_stream", fact_path, table)
     spans = activity_span(brand_fact(parquet_stream(spark, fact_path, max_files_per_trigger), products, brand), KEYS)
 
     def publish(batch: DataFrame):
         warehouse.replace(finish(known_prescribers(batch, prescribers), data_week, ctx), "dw", table)
 
-    run_complete(spans, publish, checkpoint, table, available_now)
-    return warehouse.read("dw", table)
+    query = run_complete(spans, publish, checkpoint, table, available_now)
+    return warehouse.read("dw", table) if available_now else query
 
 
 def load_audit_stream(spark: SparkSession, history_path: str, warehouse: Warehouse,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      table: str | None = None) -> DataFrame:
     """Each table's newest succeeded commit, kept current as commit records arrive in any order."""
-    checkpoint, table = stream_location(spark, warehouse, "load_audit_stream", history_path)
+    checkpoint, table = stream_location(spark, warehouse, "load_audit_stream", history_path, table)
     rows = parquet_stream(spark, history_path, max_files_per_trigger).filter(F.col("status") == "SUCCEEDED")
     newest = F.max_by(F.struct("version", "load_ts", "user_name"), F.struct("load_ts", "version"))
     latest = rows.groupBy(F.lower("table_name").alias("table_name")).agg(newest.alias("_c"))
@@ -47,19 +52,21 @@ def load_audit_stream(spark: SparkSession, history_path: str, warehouse: Warehou
     def publish(batch: DataFrame):
         warehouse.replace(batch.select("table_name", "_c.version", "_c.load_ts", "_c.user_name"), "audit", table)
 
-    run_complete(latest, publish, checkpoint, table, available_now)
-    return warehouse.read("audit", table)
+    query = run_complete(latest, publish, checkpoint, table, available_now)
+    return warehouse.read("audit", table) if available_now else query
 
 
 def landing_feed_watch_stream(spark: SparkSession, listing_path: str, warehouse: Warehouse,
-                              max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              table: str | None = None) -> DataFrame:
     """Each landing feed's newest file date, kept current as listing rows arrive; repeats count once."""
-    checkpoint, table = stream_location(spark, warehouse, "landing_feed_watch", listing_path)
+    checkpoint, table = stream_location(spark, warehouse, "landing_feed_watch", listing_path, table)
     files = parquet_stream(spark, listing_path, max_files_per_trigger).select(
         path_feed("path").alias("feed"), path_date("path").alias("file_date"))
     latest = files.groupBy("feed").agg(F.max("file_date").alias("latest_date"))
-    run_complete(latest, lambda batch: warehouse.replace(batch, "dw", table), checkpoint, table, available_now)
-    return warehouse.read("dw", table)
+    query = run_complete(latest, lambda batch: warehouse.replace(batch, "dw", table), checkpoint, table,
+                         available_now)
+    return warehouse.read("dw", table) if available_now else query
 
 
 # ---------------------------------------------------------------------------------------------

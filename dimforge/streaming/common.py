@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from dimforge.sources.tables import Warehouse
 
 
-def stream_location(spark: SparkSession, warehouse: Warehouse, name: str, source_path: str) -> tuple[str, str]:
+def stream_location(spark: SparkSession, warehouse: Warehouse, name: str, source_path: str,
+                    table: str | None = None) -> tuple[str, str]:
     """Checkpoint folder and published table name of one stream over one source folder.
 
-    Both are derived from the source path, so streams over different sources never share progress.
-    The checkpoint lives under ``spark.sql.streaming.checkpointLocation`` when set, otherwise next
-    to the warehouse tables.
+    Both are derived from the source path unless ``table`` names the published table, so streams
+    over different sources never share progress. The checkpoint lives under
+    ``spark.sql.streaming.checkpointLocation`` when set, otherwise next to the warehouse tables.
     """
     key = hashlib.sha1(source_path.rstrip("/").encode()).hexdigest()[:12]
     root = spark.conf.get("spark.sql.streaming.checkpointLocation", None) or f"{warehouse.root}/_streams"
-    return f"{root.rstrip('/')}/{name}-{key}", f"{name}_{key}"
+    published = table or f"{name}_{key}"
+    return f"{root.rstrip('/')}/{published}-{key}", published
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -62,3 +62,25 @@ def test_audit_and_landing_streams(spark, data_root, warehouse):
     _land(files, f"{folder}/l")
     got = landing_feed_watch_stream(spark, f"{folder}/l", warehouse, max_files_per_trigger=1)
     assert canon(got.collect()) == canon(latest_file_per_feed(listing).collect())
+
+
+def test_stream_locations_are_per_source(spark, warehouse):
+    from dimforge.streaming.common import stream_location
+
+    a = stream_location(spark, warehouse, "s", "/data/a")
+    b = stream_location(spark, warehouse, "s", "/data/b/")
+    named = stream_location(spark, warehouse, "s", "/data/a", "summary_live")
+    assert a != b and a[0] != named[0]
+    assert named[1] == "summary_live"
+
+
+def test_running_stream_returns_query(spark, data_root, warehouse):
+    src = f"{data_root}/sf0.001"
+    query = landing_feed_watch_stream(spark, f"{src}/landing_files.parquet", warehouse, available_now=False,
+                                      table="feeds_live")
+    try:
+        query.processAllAvailable()
+        listing = spark.read.parquet(f"{src}/landing_files.parquet")
+        assert canon(warehouse.read("dw", "feeds_live").collect()) == canon(latest_file_per_feed(listing).collect())
+    finally:
+        query.stop()
