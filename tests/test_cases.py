@@ -324,3 +324,13 @@ def test_unassigned_count_check_stops_before_publishing(spark, data_root, wareho
     with pytest.raises(CountMismatchError, match="expected 999"):
         dim_unassigned_territory_job(spark, folder, {"CURR": 999, "FUTURE": 0, "PRIOR": 0}, warehouse=warehouse)
     assert not warehouse.exists("dw", "dim_unassigned_territory")
+
+
+def test_feed_names_edge_cases(spark):
+    from dimforge.functions.paths import path_date, path_feed
+
+    df = spark.createDataFrame([("a_20240101.csv",), ("/x/b_123456789_z.csv",), ("/x/ c 20240102.CSV",),
+                                ("/x/1234567.csv",)], "p string")
+    got = [tuple(r) for r in df.select(path_feed("p"), path_date("p")).collect()]
+    assert got == [("a_.csv", "20240101"), ("/x/b_.csv", "12345678"), ("/x/ c .csv", "20240102"),
+                   ("/x/1234567.csv", None)]
