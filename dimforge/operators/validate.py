@@ -38,7 +38,7 @@ def reconcile(actual: DataFrame, expected: DataFrame, ignore: Iterable[str] = ()
         raise ValueError(f"expected table lacks columns {missing}")
     types = dict(actual.dtypes)
     a = actual.select(*cols, F.lit(1).alias("_rc_w"))
-    e = expected.select(*[F.col(exp_cols[c.lower()]).cast(types[c]).alias(c) for c in cols],
+    e = expected.select(*[F.col(exp_cols[c.lower()]).try_cast(types[c]).alias(c) for c in cols],
                         F.lit(-1).alias("_rc_w"))
     diff = a.unionByName(e).groupBy(*cols).agg(F.sum("_rc_w").alias("_rc_d")).filter(F.col("_rc_d") != 0)
     return diff.select(*cols,
