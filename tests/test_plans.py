@@ -65,3 +65,10 @@ def test_no_cartesian_or_nested_loop_joins(src):
         plan = _plan(df)
         assert "CartesianProduct" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_fact_quality_scans_the_fact_once(src):
+    for df in (quality.rx_fact_quality_report(src("rx_fact"), src("prescribers"), src("products")),
+               quality.rx_fact_quarantine(src("rx_fact"), src("prescribers"), src("products"))):
+        scans = [line for line in _plan(df).splitlines() if "rx_fact.parquet" in line and "Scan" in line]
+        assert len(scans) == 1, scans
