@@ -60,11 +60,11 @@ def rx_fact_quality_report(fact: DataFrame, prescribers: DataFrame, products: Da
     per_value = _copies(fact, prescribers, products).groupBy(*FACT_COLUMNS, "reason").agg(
         F.sum("_k").alias("_k"))
     late = F.col("reason").isNull()
-    split = per_value.select(
-        F.when(late, F.lit("valid")).otherwise(F.col("reason")).alias("reason"),
-        F.when(late, F.lit(1)).otherwise(F.col("_k")).alias("_n"))
-    dups = per_value.filter(late).select(F.lit("duplicate").alias("reason"), (F.col("_k") - 1).alias("_n"))
-    return (split.unionByName(dups).groupBy("reason").agg(F.sum("_n").cast("long").alias("fact_rows"))
+    first = F.struct(F.when(late, F.lit("valid")).otherwise(F.col("reason")).alias("reason"),
+                     F.when(late, F.lit(1)).otherwise(F.col("_k")).alias("_n"))
+    rest = F.struct(F.lit("duplicate").alias("reason"), F.when(late, F.col("_k") - 1).otherwise(0).alias("_n"))
+    counted = per_value.select(F.explode(F.array(first, rest)).alias("_r")).select("_r.*")
+    return (counted.groupBy("reason").agg(F.sum("_n").cast("long").alias("fact_rows"))
             .filter(F.col("fact_rows") > 0))
 
 
