@@ -16,6 +16,7 @@ _LOWER[65:91] += 32
 NOT_BLANK = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes of letters: a-z after lower-casing, and every byte of a character beyond ASCII.
 LETTERS = np.isin(np.arange(256), [*range(97, 123), *range(128, 256)])
+LETTERS_DIGITS = LETTERS | np.isin(np.arange(256), range(48, 58))
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +55,8 @@ def row_blocks(offsets: np.ndarray, size: int = BLOCK, rows: int = 1 << 30) -> I
         first = last
 
 
-def _hash_block(raw: np.ndarray, row_starts: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of each maximal run of word bytes; runs also end where a row starts."""
+def _hash_block(raw: np.ndarray, row_starts: np.ndarray, word: np.ndarray, ends_too: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and start of each maximal run of word bytes; runs also end where a row starts."""
     if not _TABLES or len(_TABLES[0][0]) < BLOCK + 1:
         _TABLES[:] = [_powers(BLOCK + 1)]
     power, inverse = _TABLES[0] if len(raw) <= BLOCK else _powers(len(raw) + 1)
@@ -70,12 +71,18 @@ def _hash_block(raw: np.ndarray, row_starts: np.ndarray, word: np.ndarray) -> tu
     ends = np.flatnonzero(inside[1:-1] & ~after) + 1
     total = np.zeros(len(x) + 1, np.uint64)
     np.cumsum((x.astype(np.uint64) + np.uint64(1)) * power[: len(x)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), starts, ends
+    part = lambda a, b: mix((total[b] - total[a]) * inverse[a])
+    if not ends_too:
+        return part(starts, ends), starts
+    heads, tails = np.minimum(starts + ends_too, ends), np.maximum(ends - ends_too, starts)
+    return np.stack([part(starts, ends), part(starts, heads), part(tails, ends)], axis=1), starts
 
 
-def hashed_words(column: pa.Array, word: np.ndarray = NOT_BLANK) -> Iterator[np.ndarray]:
+def hashed_words(column: pa.Array, word: np.ndarray = NOT_BLANK, ends_too: int = 0) -> Iterator[np.ndarray]:
     """For each row in order, the 64-bit hashes of its words, A-Z taken as a-z.
 
+    With ends_too, each word has three hashes: of the word, of its first and of its last so many bytes.
+
     Memory stays near a few dozen MB whatever a row's length, as long rows are hashed piece by
     piece, cut between words. Null and empty rows have no words.
     """
@@ -83,7 +90,7 @@ def hashed_words(column: pa.Array, word: np.ndarray = NOT_BLANK) -> Iterator[np.
     for first, last in row_blocks(offsets):
         begin, end = int(offsets[first]), int(offsets[last])
         if end - begin <= BLOCK:
-            hashes, starts, _ = _hash_block(data[begin:end], offsets[first:last] - begin, word)
+            hashes, starts = _hash_block(data[begin:end], offsets[first:last] - begin, word, ends_too)
             cuts = np.searchsorted(starts, offsets[first : last + 1] - begin)
             for k in range(last - first):
                 yield hashes[cuts[k] : cuts[k + 1]]
@@ -98,7 +105,7 @@ def hashed_words(column: pa.Array, word: np.ndarray = NOT_BLANK) -> Iterator[np.
                     break
                 size *= 2
             stop = min(begin + size, end)
-            pieces.append(_hash_block(data[begin:stop], np.zeros(1, np.int64), word)[0])
+            pieces.append(_hash_block(data[begin:stop], np.zeros(1, np.int64), word, ends_too)[0])
             begin = stop
         yield np.concatenate(pieces)
 

@@ -161,8 +161,7 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, percent: in
     pairs = pairs.checkpoint()
     nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
     wanted = profiles.join(nodes, "node").select("node", F.col("first_id").alias("doc_id")).checkpoint()
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    wanted = _small(wanted)
 
     @F.arrow_udf("binary")
     def token_set(texts: pa.Array) -> pa.Array:
@@ -213,6 +212,26 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
+def keep_one(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest doc_id; columns as they are.
+
+    Of rows that repeat a doc_id, one stays. Rows without doc_id stay, as nothing can name them.
+    """
+    found = link_documents(docs, percent).select("doc_id", "component_id").checkpoint()
+    surplus = _small(found.where("doc_id <> component_id").select("doc_id").distinct())
+    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    repeated = _small(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+
+
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate components of the documents table."""
     return link_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
