@@ -55,8 +55,8 @@ def block_keys(tokens: np.ndarray, band: int, percent: int) -> np.ndarray:
 
 
 def bit_sketch(tokens: np.ndarray) -> bytes:
-    """One parity bit per token of the set's size, rounded up to a power of two."""
-    bits = 1 << min(20, max(6, (len(tokens) - 1).bit_length()))
+    """Two parity bits per token, rounded up to a power of two; with fewer, flips that meet hide too much."""
+    bits = 1 << min(20, max(6, (2 * len(tokens) - 1).bit_length()))
     return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
@@ -177,7 +177,7 @@ def verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, percent: in
         return pa.array([check(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
 
     sets = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", token_set("text").alias("tokens"))
-    sets = sets.dropDuplicates(["node"]).checkpoint()
+    sets = sets.dropDuplicates(["node"])  # dealt out by node, as both joins below need it, so Spark shuffles it once
     left, right = (sets.select(F.col("node").alias(c), F.col("tokens").alias(f"tokens_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").where(similar("tokens_a", "tokens_b")).select("a", "b")
 
