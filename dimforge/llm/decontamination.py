@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ ITEMS_AT_ONCE = 20_000
 LENGTHS = np.array(sorted({GRID * int(1.2**k) for k in range(60)}))
 
 
+def words_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Hashes of the runs of letters and digits of each text, in lower case."""
+    return hashed_words(pc.utf8_lower(texts), LETTERS_DIGITS)
+
+
 class PassageIndex:
     """Fingerprints of benchmark items, ready to be met by windows on a grid of words.
 
@@ -33,7 +39,7 @@ class PassageIndex:
     def __init__(self, items: Iterable[tuple[int, str]], percent: int = 80) -> None:
         rows = [(i, t) for i, t in items if i is not None and t]
         self.ids, self.percent = [i for i, _ in rows], percent
-        self.words = list(hashed_words(pa.array([t for _, t in rows], pa.string()), LETTERS_DIGITS))
+        self.words = list(words_of(pa.array([t for _, t in rows], pa.string())))
         filed: dict[int, list[tuple[int, int, int]]] = {}
         for item, words in enumerate(self.words):
             for phase in range(GRID if len(words) >= LEAST_WORDS else 0):
@@ -98,7 +104,7 @@ class PassageIndex:
             yield from found
 
         size = 0
-        for words in hashed_words(texts, LETTERS_DIGITS):
+        for words in words_of(texts):
             if len(words) > CHUNK:
                 yield from flush()
                 size, best = 0, {}
@@ -163,7 +169,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
     """doc_id, item_id and similarity of each benchmark item that stands in a document.
 
     Every part of every text is searched. A window counts if at least `percent` of its weighted
-    five-word shingles are the item's; words are runs of letters and digits, A-Z taken as a-z. Items
+    five-word shingles are the item's; words are runs of letters and digits in lower case. Items
     of fewer than LEAST_WORDS words are too common to identify a leak and are left out, as are null
     items and texts. Repeated rows are reported each; other columns are ignored. Nothing is shuffled.
     """
