@@ -109,7 +109,7 @@ def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    terms = docs.select(words).join(_small(pairs.select("term").distinct().checkpoint()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    terms = docs.select(words).groupBy("term").agg(F.count("*").alias("n_term"))  # counted before the join, so it gets a row per word and not per place
     total = F.lit(float(docs.count()))
     n_term = F.greatest(F.coalesce("n_term", F.lit(1)), F.lit(1))
     told = F.log(total * F.col("n_both") / (F.col("n_entity") * n_term))
