@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimforge.context import RunContext, checkpoint_dir
 from dimforge.operators.changes import PRESENT, S, T, any_differs, compare, change_type
-from dimforge.operators.checks import assert_unique
+from dimforge.operators.checks import assert_unique, assert_unique_each
 from dimforge.operators.keys import dense_surrogate_key
 
 
@@ -58,11 +58,11 @@ def sync_dimension(target: DataFrame, source: DataFrame, spec: DimensionSpec, ct
     One row per source key; target-only keys are deleted. Attributes and fingerprint come from
     the source. Unchanged rows keep their surrogate key, ``add_date`` and ``change_date``; changed
     rows keep key and ``add_date`` and get ``change_date`` = run time; new rows get both dates =
-    run time and surrogate keys after the target's greatest, in business-key order. A repeated
-    source key raises before anything is computed. ``dirty_flag`` is false unless
+    run time and surrogate keys after the target's greatest, in business-key order. A key
+    repeated in source or target raises before anything is computed. ``dirty_flag`` is false unless
     ``reset_dirty`` is off, when it marks the rows this sync touched.
     """
-    assert_unique(source, spec.keys, "source")
+    assert_unique_each([(source, "source"), (target, "target")], spec.keys)
     src = source.select(*spec.business_columns).withColumn(spec.hash_col, spec.fingerprint())
     joined = compare(target, src, spec.keys, "left")
     kind = change_type(spec.attributes)

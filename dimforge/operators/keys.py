@@ -5,10 +5,6 @@ rows are range-partitioned on the order, sorted within each partition and writte
 checkpoint folder, so the partition layout is fixed. Each partition's row count is summed into an
 offset (a table with one row per partition, so its broadcast is bounded by the partition count,
 not the data), and a row's number is its partition's offset plus its position in the partition.
-
-A table proven small first (``limit(n + 1).count()`` finds at most ``small_rows`` rows) is
-numbered with one ordered window instead, the way a join broadcasts only a side of checked
-size; that saves the sampling, checkpoint and offset jobs on fixed-size lookup tables.
 """
 
 from __future__ import annotations
@@ -23,31 +19,17 @@ from dimforge.context import checkpoint_dir
 _PID, _MID, _CNT, _OFF = "_sk_pid", "_sk_mid", "_sk_cnt", "_sk_off"
 
 
-def _proven_small(df: DataFrame, bound: DataFrame | None, small_rows: int, num_partitions: int | None) -> bool:
-    """True when ``bound`` (or ``df``) holds at most ``small_rows`` rows; reads at most one more."""
-    if not small_rows or num_partitions is not None:
-        return False
-    probe = df if bound is None else bound
-    return probe.limit(small_rows + 1).count() <= small_rows
-
-
 def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
                         base: int = 10_000_000, num_partitions: int | None = None,
-                        spread_ties: bool = False, small_rows: int = 100_000,
-                        size_bound: DataFrame | None = None) -> DataFrame:
+                        spread_ties: bool = False) -> DataFrame:
     """Add ``out`` = ``base`` + rank − 1 in the order ``order_by`` (ties in any order).
 
     Gap-free and independent of how the input is split, provided the order is total. With
     ``spread_ties``, rows equal in the whole order (such as exact repeats) are told apart by
     their position in the input, so even a value held by a large share of the rows is split
-    across range partitions instead of landing in one task. ``size_bound`` is a table known to
-    have at least as many rows as ``df`` and cheap to count (a scan rather than a join or an
-    aggregate); the small-table check counts it instead of ``df``.
+    across range partitions instead of landing in one task.
     """
     spark = df.sparkSession
-    if _proven_small(df, size_bound, small_rows, num_partitions):
-        ranked = F.row_number().over(Window.orderBy(*order_by))
-        return df.withColumn(out, F.lit(base).cast("long") + ranked - 1)
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order_by)
@@ -68,11 +50,10 @@ def dense_surrogate_key(df: DataFrame, order_by: Sequence[Column], out: str,
 
 
 def row_number_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                        out: str = "rn", small_rows: int = 100_000,
-                        num_partitions: int | None = None, size_bound: DataFrame | None = None) -> DataFrame:
+                        out: str = "rn", num_partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each group in the given order (ties in any order).
 
-    Beyond ``small_rows`` rows no group is numbered in one task: rows are range-partitioned on
+    No group is numbered in one task: rows are range-partitioned on
     (group, order), so a group holding a large share of the table spans several partitions,
     sorted within each and checkpointed once. A group's rows in one partition are then numbered
     from the count of its rows in earlier partitions (a table with one row per partition and
@@ -80,8 +61,6 @@ def row_number_in_group(df: DataFrame, partition_by: Sequence[str], order_by: Se
     """
     spark = df.sparkSession
     group_cols = [F.col(c) for c in partition_by]
-    if _proven_small(df, size_bound, small_rows, num_partitions):
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_by)))
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [c.asc_nulls_first() for c in group_cols] + list(order_by)

@@ -37,8 +37,18 @@ def reconcile(actual: DataFrame, expected: DataFrame, ignore: Iterable[str] = ()
     if missing:
         raise ValueError(f"expected table lacks columns {missing}")
     types = dict(actual.dtypes)
+
+    def as_actual(c: str):
+        """Cast to the actual column's type; a value that this type can't hold fails instead of passing as NULL."""
+        value = F.col(exp_cols[c.lower()])
+        cast = value.try_cast(types[c])
+        unreadable = value.isNotNull() & cast.isNull()
+        message = F.concat(F.lit(f"expected table: {c} holds a value that is no {types[c]}: "), value.cast("string"))
+        return F.when(unreadable, F.raise_error(message).cast(types[c])).otherwise(cast).alias(c)
+
+    same = {c for c in cols if dict(expected.dtypes)[exp_cols[c.lower()]] == types[c]}
     a = actual.select(*cols, F.lit(1).alias("_rc_w"))
-    e = expected.select(*[F.col(exp_cols[c.lower()]).try_cast(types[c]).alias(c) for c in cols],
+    e = expected.select(*[F.col(exp_cols[c.lower()]).alias(c) if c in same else as_actual(c) for c in cols],
                         F.lit(-1).alias("_rc_w"))
     diff = a.unionByName(e).groupBy(*cols).agg(F.sum("_rc_w").alias("_rc_d")).filter(F.col("_rc_d") != 0)
     return diff.select(*cols,

@@ -205,7 +205,7 @@ def dim_specialty_exclusion(src: DataFrame, prior: DataFrame, ctx: RunContext) -
         F.when(kind == "unchanged", prior_change).otherwise(run).alias("change_date"),
         F.lit(False).alias("dirty_flag"))
     order = [F.col("team_id").desc_nulls_last(), F.col("spec_cd").asc_nulls_first()]
-    numbered = dense_surrogate_key(state, order, "_exclusion_id", KEY_BASE, size_bound=src)
+    numbered = dense_surrogate_key(state, order, "_exclusion_id", KEY_BASE)
     return numbered.select(F.col("_exclusion_id").cast("string").alias("internal_exclusion_id"),
                            *EXCLUSION_COLUMNS, "dw_hash", "add_date", "change_date", "dirty_flag")
 
@@ -332,11 +332,17 @@ def _wh(spark, warehouse):
     return warehouse or Warehouse(spark)
 
 
-def _replace_periods(df: DataFrame, wh: Warehouse, name: str) -> DataFrame:
-    """Replace the written periods' partitions of a period-partitioned table; others stay.
+def _replace_periods(df: DataFrame, wh: Warehouse, name: str, period: str | None) -> DataFrame:
+    """Replace a period-partitioned table, or only one period of it; a period without rows ends up empty.
 
     Read back with the written schema, so partition values are never re-typed from folder names.
     """
+    if period is None:
+        return wh.replace(df, "dw", name, ["period"])
+    if df.isEmpty():
+        if not wh.exists("dw", name):
+            return df
+        return wh.rewrite("dw", name, lambda old: old.filter(~F.col("period").eqNullSafe(F.lit(period))), ["period"])
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period") \
         .option("compression", wh.compression).parquet(wh.path("dw", name))
     return wh.spark.read.schema(df.schema).parquet(wh.path("dw", name))
@@ -356,12 +362,11 @@ def dim_sales_force_job(spark: SparkSession, source_dir: str, period: str | None
                         warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the staged sales force and replace one table partition per period.
 
-    The table is partitioned by ``period`` and written with dynamic partition overwrite, so a run
-    for one period replaces that period only.
+    A run without ``period`` replaces the whole table; a run for one period replaces that period only.
     """
     df = dim_sales_force(TableFolder(spark, source_dir)("territories"), period)
     wh = _wh(spark, warehouse)
-    stored = _replace_periods(df, wh, "dim_sales_force")
+    stored = _replace_periods(df, wh, "dim_sales_force", period)
     if period is not None:
         stored = stored.filter(F.col("period") == period)
     return stored.select(*TERRITORY_COLUMNS)
@@ -373,7 +378,7 @@ def dim_unassigned_territory_job(spark: SparkSession, source_dir: str, expected:
     """Unassigned territories per period, count-checked against ``expected`` before publishing."""
     df = dim_unassigned_territory(TableFolder(spark, source_dir)("territories"), ctx or RunContext(), period)
     check_period_counts(df, expected)
-    stored = _replace_periods(df, _wh(spark, warehouse), "dim_unassigned_territory")
+    stored = _replace_periods(df, _wh(spark, warehouse), "dim_unassigned_territory", period)
     if period is not None:
         stored = stored.filter(F.col("period") == period)
     return stored.select(*TERRITORY_COLUMNS, "unassign_type", "note", "update_date", "update_user")

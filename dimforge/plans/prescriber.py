@@ -117,7 +117,6 @@ def _pair(spark: SparkSession, source_dir: str):
 
 
 def _store(spark, warehouse, df, name="prescriber_dim"):
-    """Each build stores its own table, so results of different builds never overwrite each other."""
     return (warehouse or Warehouse(spark)).replace(df, "dw", name)
 
 
@@ -140,26 +139,24 @@ def prescriber_dim_rebuild_job(spark: SparkSession, source_dir: str, ctx: RunCon
                                warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the dimension from the snapshot alone and replace ``dw.prescriber_dim``."""
     src = TableFolder(spark, source_dir)("prescribers")
-    return _store(spark, warehouse, rebuild_dimension(src, SPEC, ctx or RunContext()), "prescriber_dim_rebuilt")
+    return _store(spark, warehouse, rebuild_dimension(src, SPEC, ctx or RunContext()))
 
 
 def prescriber_merge_update_job(spark: SparkSession, source_dir: str, ctx: RunContext | None = None,
                                 warehouse: Warehouse | None = None) -> DataFrame:
     dim, src = _pair(spark, source_dir)
-    return _store(spark, warehouse, merge_update(stored_dimension(dim), src, SPEC, ctx or RunContext()),
-                  "prescriber_dim_merged")
+    return _store(spark, warehouse, merge_update(stored_dimension(dim), src, SPEC, ctx or RunContext()))
 
 
 def prescriber_insert_new_job(spark: SparkSession, source_dir: str, ctx: RunContext | None = None,
                               warehouse: Warehouse | None = None) -> DataFrame:
     dim, src = _pair(spark, source_dir)
-    return _store(spark, warehouse, insert_missing(stored_dimension(dim), src, SPEC, ctx or RunContext()),
-                  "prescriber_dim_inserted")
+    return _store(spark, warehouse, insert_missing(stored_dimension(dim), src, SPEC, ctx or RunContext()))
 
 
 def prescriber_delete_absent_job(spark: SparkSession, source_dir: str,
                                  warehouse: Warehouse | None = None) -> DataFrame:
-    return _store(spark, warehouse, prescriber_delete_absent(*_pair(spark, source_dir)), "prescriber_dim_pruned")
+    return _store(spark, warehouse, prescriber_delete_absent(*_pair(spark, source_dir)))
 
 
 def prescriber_changed_carry_key_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,14 +11,17 @@ within each value the copy in the lowest partition keeps one ``valid`` row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.context import checkpoint_dir
 from dimforge.sources.tables import TableFolder, Warehouse
 
 FACT_COLUMNS = ("prof_id", "internal_prod_id", "date_id_week", "date_id_mth", "trx_cnt", "nrx_cnt", "channel",
                 "load_ts")
+#: Copies of a row are written out in runs of this length, so no array grows with their number.
+RUN = 4096
+SALTS = 16
 REASONS = ("null_prescriber", "unknown_prescriber", "null_product", "unknown_product", "null_period", "bad_count",
            "duplicate", "valid")
 
@@ -35,19 +38,26 @@ def _early_reason() -> Column:
 
 
 def _with_early_reason(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact rows with their input partition and first defect.
+
+    The prescriber keys are repeated for each of SALTS slices of the input partitions, so a join
+    that must shuffle deals a prescriber's rows, and those without one, out to several tasks.
+    """
     known_p = prescribers.select(F.col("prof_id").alias("_kp"), F.lit(True).alias("_known_prescriber")) \
-        .filter(F.col("_kp").isNotNull()).dropDuplicates(["_kp"])
+        .filter(F.col("_kp").isNotNull()).dropDuplicates(["_kp"]) \
+        .withColumn("_ks", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     known_q = products.select(F.col("internal_prod_id").alias("_kq"), F.lit(True).alias("_known_product")) \
         .filter(F.col("_kq").isNotNull()).dropDuplicates(["_kq"])
-    rows = fact.select(*FACT_COLUMNS)
-    rows = rows.join(known_p, rows["prof_id"] == known_p["_kp"], "left")
+    rows = fact.select(*FACT_COLUMNS, F.spark_partition_id().alias("_part"))
+    rows = rows.withColumn("_salt", F.col("_part") % SALTS)
+    rows = rows.join(known_p, (rows["prof_id"] == known_p["_kp"]) & (rows["_salt"] == known_p["_ks"]), "left")
     rows = rows.join(known_q, rows["internal_prod_id"] == known_q["_kq"], "left")
-    return rows.select(*FACT_COLUMNS, _early_reason().alias("reason"))
+    return rows.select(*FACT_COLUMNS, "_part", _early_reason().alias("reason"))
 
 
 def _copies(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
     """Identical rows with the same early reason, counted per input partition (``_k`` copies)."""
-    rows = _with_early_reason(fact, prescribers, products).withColumn("_part", F.spark_partition_id())
+    rows = _with_early_reason(fact, prescribers, products)
     return rows.groupBy(*FACT_COLUMNS, "reason", "_part").agg(F.count(F.lit(1)).alias("_k"))
 
 
@@ -80,7 +90,9 @@ def rx_fact_quarantine(fact: DataFrame, prescribers: DataFrame, products: DataFr
     first = F.min("_part").over(Window.partitionBy(*FACT_COLUMNS, "reason"))
     groups = groups.withColumn("_valid", F.col("reason").isNull() & (F.col("_part") == first))
     expanded = groups.select(*FACT_COLUMNS, "reason", "_valid",
-                             F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i"))
+                             F.explode(F.sequence(F.lit(1), F.col("_k"), F.lit(RUN))).alias("_i"), "_k")
+    last = F.least(F.col("_k"), F.col("_i") + RUN - 1)
+    expanded = expanded.withColumn("_i", F.explode(F.sequence("_i", last)))
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(F.col("_valid") & (F.col("_i") == 1), F.lit("valid"))
               .otherwise(F.lit("duplicate")))
@@ -99,15 +111,15 @@ def rx_fact_quality_report_job(spark: SparkSession, source_dir: str) -> DataFram
 def split_fact(fact: DataFrame, prescribers: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write valid rows to ``dw.rx_fact_clean`` and the rest, with reason, to ``dw.rx_fact_quarantine``.
 
-    The classified fact is checkpointed once, so both tables come from one computation; each is a
+    The classified fact is kept on the executors' disks until both tables are written; each is a
     full replacement, so a rerun after a stop yields the same two tables. Returns every row with
     its reason, read back from the two tables.
     """
-    checkpoint_dir(fact.sparkSession)
-    classified = rx_fact_quarantine(fact, prescribers, products).checkpoint(eager=True)
+    classified = rx_fact_quarantine(fact, prescribers, products).persist(StorageLevel.DISK_ONLY)
     clean = warehouse.replace(classified.filter(F.col("reason") == "valid").select(*FACT_COLUMNS), "dw",
                               "rx_fact_clean")
     held = warehouse.replace(classified.filter(F.col("reason") != "valid"), "dw", "rx_fact_quarantine")
+    classified.unpersist()
     return clean.withColumn("reason", F.lit("valid")).unionByName(held)
 
 

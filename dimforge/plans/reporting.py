@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.context import checkpoint_dir
 from dimforge.operators.keys import dense_surrogate_key
 from dimforge.plans.summary import BRAND, known_prescribers
 from dimforge.sources.tables import TableFolder
@@ -94,14 +95,15 @@ def prescriber_trx_deciles(fact: DataFrame, products: DataFrame, prescribers: Da
                            brand: str = BRAND, groups: int = 10) -> DataFrame:
     """A brand's prescribers ranked by total prescriptions into ``groups`` near-equal volume groups.
 
-    Ranks come from the dense numbering; the group of a rank follows from the total count alone
+    The fact is read once. Ranks come from the dense numbering; the group of a rank follows from the total count alone
     (read once as a number): ``min(groups, N)`` groups whose sizes differ by at most one,
     larger groups first, the first group getting the highest decile.
     """
     totals = _prescriber_totals(fact, products, prescribers, brand).filter(F.col("total_trx") > 0)
-    ranked = dense_surrogate_key(totals, [F.col("total_trx").desc(), F.col("prof_id").asc()], "_rank", base=0,
-                                 size_bound=prescribers)
-    n = ranked.count()
+    checkpoint_dir(fact.sparkSession)
+    totals = totals.checkpoint()  # one row per prescriber, counted and ranked below
+    ranked = dense_surrogate_key(totals, [F.col("total_trx").desc(), F.col("prof_id").asc()], "_rank", base=0)
+    n = totals.count()
     if n == 0:
         return ranked.select("prof_id", "total_trx", F.lit(None).cast("int").alias("decile"))
     k = min(groups, n)

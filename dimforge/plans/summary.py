@@ -28,6 +28,7 @@ BRAND = "VELORIX"
 KEYS = ("prof_id", "brand_id")
 SUMMARY_COLUMNS = ("prof_id", "brand_id", "first_rx_week", "first_rx_mth", "last_rx_week", "last_rx_mth",
                    "writer_type", "writer_type_mth", "rx_data_date", "refresh_date")
+SPANS = "prescriber_product_spans"
 VOLATILE = ("rx_data_date", "refresh_date")
 
 
@@ -146,28 +147,30 @@ def refresh_summary(fact: DataFrame, products: DataFrame, prescribers: DataFrame
                     table: str = "prescriber_brand_summary") -> DataFrame:
     """Bring the stored brand summary up to date with the fact rows landed since the last run.
 
-    The stored table ``dw.<table>`` and a one-row high-water mark ``dw.<table>_watermark`` (the
-    greatest ``load_ts`` already merged) are the state. Only rows with a later ``load_ts`` are read,
-    a filter Parquet pushdown applies to row groups, and their spans are merged into the stored
-    ones, late weeks included. The first run builds the summary from the whole fact. A run that
-    stops after storing the summary but before moving the mark merges the same rows again on the
-    next run, which changes nothing because spans merge with ``min`` and ``max``. Loads are
-    assumed to stamp ``load_ts`` later than every row of earlier loads.
+    The state is ``dw.prescriber_product_spans``, first and last periods per prescriber and product
+    for every brand and also for prescribers unknown so far, and a one-row mark beside it (the
+    greatest ``load_ts`` already merged). Only rows with a later ``load_ts`` are read, a filter that
+    Parquet applies to row groups. Brand and master are applied when publishing ``dw.<table>``, so
+    a prescriber or product that is added later brings its whole history. A run that stops before
+    moving the mark merges the same rows again on the next run, which changes nothing because
+    spans merge with ``min`` and ``max``. Loads are assumed to stamp ``load_ts`` later than every
+    row of earlier loads.
     """
     wh = warehouse
-    mark_name = f"{table}_watermark"
-    if wh.exists("dw", table) and wh.exists("dw", mark_name):
-        mark = wh.read("dw", mark_name).first()["merged_through"]
-        increment = fact if mark is None else fact.filter(F.col("load_ts") > F.lit(mark))
-        high = increment.agg(F.max("load_ts").alias("_new")).select(
-            F.coalesce(F.col("_new"), F.lit(mark).cast("timestamp_ntz")).alias("merged_through"))
-        stored = wh.rewrite("dw", table, lambda old: summary_incremental(
-            old, increment, products, prescribers, brand, data_week, ctx))
-    else:
-        high = fact.agg(F.max("load_ts").alias("merged_through"))
-        stored = wh.replace(prescriber_brand_summary(fact, products, prescribers, brand, data_week, ctx), "dw", table)
-    wh.replace(high, "dw", mark_name)
-    return stored
+    keys = ("prof_id", "internal_prod_id")
+    known = wh.exists("dw", SPANS) and wh.exists("dw", f"{SPANS}_mark")
+    mark = wh.read("dw", f"{SPANS}_mark").first()["merged_through"] if known else None
+    landed = fact if mark is None else fact.filter(F.col("load_ts") > F.lit(mark))
+    high = landed.agg(F.max("load_ts").alias("_new")).select(
+        F.coalesce("_new", F.lit(mark).cast("timestamp_ntz")).alias("merged_through"))
+    spans = activity_span(landed.filter("prof_id is not null and internal_prod_id is not null"), keys)
+    if known:
+        spans = merge_spans(wh.read("dw", SPANS).unionByName(spans), keys)
+    spans = wh.replace(spans, "dw", SPANS)
+    wh.replace(high, "dw", f"{SPANS}_mark")
+    of_brand = products.filter(F.col("brand_name") == F.lit(brand)).select("internal_prod_id", "brand_id")
+    merged = merge_spans(spans.join(of_brand, "internal_prod_id").drop("internal_prod_id"), KEYS)
+    return wh.replace(finish(known_prescribers(merged, prescribers), data_week, ctx or RunContext()), "dw", table)
 
 
 def prescriber_summary_incremental_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,

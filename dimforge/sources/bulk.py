@@ -3,12 +3,13 @@
 Each copy is one Spark job (a parallel scan and a parallel Parquet write). The manifest loop only
 submits jobs, up to ``parallel`` at a time from a thread pool, so many small tables share the
 cluster instead of running one after another, and collects one status row per table. A failing
-table is reported and the others go on; its old target stays, because each copy is first written
-in full to a staging table and the target is replaced only from that complete copy.
+table is reported and the others go on; its old target stays, because a copy
+takes its target's place only once it is complete.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dimforge.context import RunContext
 from dimforge.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "target_table string, source_table string, row_count bigint, status string"
 
 
@@ -36,9 +39,7 @@ def _distinct_ci(names: Iterable[str]) -> list[str]:
 
 
 def _copy(df: DataFrame, warehouse: Warehouse, layer: str, target: str) -> int:
-    """Staged replace: a source failing part way through the read leaves the old target whole."""
-    stored = warehouse.replace(df, layer, target, staged=True)
-    return stored.count()
+    return warehouse.replace(df, layer, target).count()
 
 
 def _each(items: Sequence, fn, parallel: int) -> list:
@@ -61,7 +62,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
     sources = _distinct_ci(manifest)
     targets: dict[str, str] = {}
     for s in sources:
-        t = s.lower().rsplit(".", 1)[-1] + suffix.lower()
+        t = s.lower().rsplit(".", 1)[-1] + suffix
         if t in targets and targets[t].lower() != s.lower():
             raise TargetCollisionError(f"sources {targets[t]!r} and {s!r} both map to {t!r}")
         targets[t] = s
@@ -70,7 +71,8 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
         target, source = item
         try:
             return target, source.lower(), _copy(reader(source), warehouse, layer, target), "loaded"
-        except Exception:
+        except Exception:  # reported in the status row
+            log.exception("could not load %s", source)
             return target, source.lower(), None, "failed"
 
     return spark.createDataFrame(_each(list(targets.items()), load, parallel), STATUS_SCHEMA)
@@ -83,7 +85,8 @@ def promote_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[
     def promote(name):
         try:
             return name.lower(), _copy(reader(name), warehouse, layer, name.lower()), "promoted"
-        except Exception:
+        except Exception:  # reported in the status row
+            log.exception("could not promote %s", name)
             return name.lower(), None, "failed"
 
     rows = _each(_distinct_ci(names), promote, parallel)
@@ -112,7 +115,8 @@ def archive_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[
         try:
             df = reader(name).withColumn("etl_create_date", ctx.ts())
             return low, archive, _copy(df, warehouse, layer, archive), "archived"
-        except Exception:
+        except Exception:  # reported in the status row
+            log.exception("could not archive %s", name)
             return low, None, None, "failed"
 
     rows = _each(_distinct_ci(names), snapshot, parallel)

@@ -9,6 +9,7 @@ session sees what an earlier run wrote.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -39,12 +40,26 @@ class Warehouse:
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.compression = compression
+        self._written: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name.lower()}"
 
+    def _files(self):
+        """Hadoop's file system of the root folder, and its path type."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _aside(self, layer: str, name: str) -> str:
+        return f"{self.root}/_replaced/{layer}/{name.lower()}"
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The stored table. If a run stopped half-way through a swap, the table it had moved aside."""
+        files, path = self._files()
+        at = self.path(layer, name)
+        if not files.exists(path(at)) and files.exists(path(self._aside(layer, name))):
+            at = max(str(f.getPath()) for f in files.listStatus(path(self._aside(layer, name))))
+        return self.spark.read.parquet(at)
 
     def exists(self, layer: str, name: str) -> bool:
         try:
@@ -57,27 +72,49 @@ class Warehouse:
         """The layer as a folder of tables, for jobs that read it by name."""
         return TableFolder(self.spark, f"{self.root}/{layer}", suffix="")
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
-                staged: bool = False) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace a table's rows and schema; returns the stored table read back.
 
-        Spark removes the old files of a path it overwrites before the write job runs, so a job
-        failing part way leaves the table empty. With ``staged``, the rows are first written in
-        full to a staging table next to it, and the table is replaced from that copy only after
-        the computation succeeded: a failing source or computation leaves the old table as it
-        was. ``df`` must not read the table it replaces; use :meth:`rewrite` for that.
+        The rows are written once, to a new folder. Only when that is complete, the old table is
+        moved aside and the new folder takes its name, so a failing source or computation leaves
+        the old table as it was. ``df`` may read the table that it replaces. A table that this
+        object wrote is dropped once it is replaced; tables of earlier runs stay below
+        ``_replaced``. Object stores copy on rename, so there a swap takes a copy's time.
         """
-        if staged:
-            df = self._write(df, layer, f"{name}__staging", partition_by)
-        return self._write(df, layer, name, partition_by)
-
-    def _write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> DataFrame:
-        writer = df.write.mode("overwrite").option("compression", self.compression)
+        fresh = f"{self.root}/_incoming/{layer}/{name.lower()}-{uuid.uuid4().hex}"
+        writer = df.write.option("compression", self.compression)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        writer.parquet(fresh)
+        self._swap(fresh, layer, name)
+        if partition_by:  # a partitioned table without rows has no file to tell its schema
+            return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def _swap(self, fresh: str, layer: str, name: str) -> None:
+        files, path = self._files()
+        target = path(self.path(layer, name))
+        aside = path(f"{self._aside(layer, name)}/{time.time_ns():020d}")
+        had = files.exists(target)
+        if had:
+            files.mkdirs(aside.getParent())
+            self._move(files, target, aside)
+        files.mkdirs(target.getParent())
+        try:
+            self._move(files, path(fresh), target)
+        except OSError:
+            if had:
+                self._move(files, aside, target)
+            raise
+        if had and str(target) in self._written:
+            files.delete(aside, True)
+        self._written.add(str(target))
+
+    @staticmethod
+    def _move(files, old, new) -> None:
+        if not files.rename(old, new):
+            raise OSError(f"{old} can't be moved to {new}")
+
     def create_table_as(self, layer: str, name: str, query: str) -> DataFrame:
         """Replace a table with the result of a SQL query over the session's views."""
         return self.replace(self.spark.sql(query), layer, name)
@@ -87,16 +124,9 @@ class Warehouse:
         df.write.mode("append").option("compression", self.compression).parquet(self.path(layer, name))
         return self.read(layer, name)
 
-    def rewrite(self, layer: str, name: str, transform) -> DataFrame:
-        """Store ``transform(table)`` under the table's own name.
-
-        Spark cannot overwrite a table it is reading, so this is always a staged replace: the new
-        state is written in full to a staging table, and only then is the table replaced from the
-        staging copy. If the first step fails the old table is untouched; if the copy fails, the
-        staging table holds the complete new state for a rerun. The staging table is kept as the
-        last-written copy.
-        """
-        return self.replace(transform(self.read(layer, name)), layer, name, staged=True)
+    def rewrite(self, layer: str, name: str, transform, partition_by: list[str] | None = None) -> DataFrame:
+        """Store ``transform(table)`` under the table's own name; a failure keeps the old table."""
+        return self.replace(transform(self.read(layer, name)), layer, name, partition_by)
 
     def scratch(self, prefix: str) -> str:
         """A fresh folder path under the warehouse's scratch area."""

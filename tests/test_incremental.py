@@ -31,4 +31,4 @@ def test_incremental_runs_equal_full_build(spark, data_root, warehouse):
         assert canon(out.collect()) == canon(expected.collect()), f"after landing part {i}"
     again = prescriber_summary_incremental_job(spark, folder, warehouse)
     assert canon(again.collect()) == canon(expected.collect())
-    assert os.path.isdir(warehouse.path("dw", "prescriber_brand_summary_watermark"))
+    assert os.path.isdir(warehouse.path("dw", "prescriber_product_spans_mark"))
