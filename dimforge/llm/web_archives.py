@@ -23,14 +23,10 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(payload: Column) -> Column:
     """The bare upper-case base-32 SHA-1 of a binary column: five hex digits give four characters."""
-    digest = F.sha1(payload)
-
-    def character(i: Column) -> Column:
-        group = F.conv(F.substring(digest, (F.floor(i / 4) * 5 + 1).cast("int"), F.lit(5)), 16, 2)
-        bits = F.substring(F.lpad(group, 20, "0"), (i % 4 * 5 + 1).cast("int"), F.lit(5))
-        return F.substring(F.lit(ALPHABET), F.conv(bits, 2, 10).cast("int") + 1, F.lit(1))
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), character), "")
+    groups = F.regexp_extract_all(F.sha1(payload), F.lit("[0-9a-f]{5}"), F.lit(0))  # the digest is computed once, outside the lambdas
+    numbers = F.transform(groups, lambda g: F.conv(g, 16, 10).cast("int"))
+    character = lambda n, shift: F.substring(F.lit(ALPHABET), F.shiftright(n, shift).bitwiseAND(31) + 1, F.lit(1))
+    return F.array_join(F.transform(numbers, lambda n: F.concat(*[character(n, shift) for shift in (15, 10, 5, 0)])), "")
 
 
 def _small(table: DataFrame) -> DataFrame:
