@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from dimforge.context import RunContext
 from dimforge.functions.dates import normalize_date, normalize_timestamp
@@ -198,6 +199,8 @@ def dim_specialty_exclusion(src: DataFrame, prior: DataFrame, ctx: RunContext) -
     run = ctx.ts()
     S, T = changes.S, changes.T
     prior_change = F.try_to_timestamp(F.col(T + "change_date"), F.lit("yyyy-MM-dd"))
+    if isinstance(prior.schema["change_date"].dataType, TimestampType):  # the dimension as an earlier run stored it
+        prior_change = F.col(T + "change_date").try_cast("timestamp")
     state = joined.select(
         *[F.col(S + c).alias(c) for c in EXCLUSION_COLUMNS],
         hash_concat([F.col(S + c) for c in EXCLUSION_COLUMNS]).alias("dw_hash"),

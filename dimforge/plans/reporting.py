@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimforge.context import checkpoint_dir
 from dimforge.operators.keys import dense_surrogate_key
 from dimforge.plans.summary import BRAND, known_prescribers
-from dimforge.sources.tables import TableFolder
+from dimforge.sources.tables import TableFolder, Warehouse
 
 
 def _product_fact(fact: DataFrame, products: DataFrame, *cols: str) -> DataFrame:
@@ -65,6 +65,18 @@ def approx_prescribers_per_brand(weekly_sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("prescriber_sketch")).alias("approx_prescribers"))
 
 
+def approx_prescribers_per_period(weekly_sketches: DataFrame) -> DataFrame:
+    """Distinct prescribers per brand and calendar month and quarter, by unioning stored weekly sketches.
+
+    A week belongs to the period that holds its date; rows without a week form one group per grain.
+    """
+    grains = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("week", g).cast("date").alias("period_start"))
+                                 for g in ("month", "quarter")]))
+    return weekly_sketches.select("brand_id", "prescriber_sketch", grains.alias("_p")).groupBy(
+        F.col("_p.grain").alias("grain"), "brand_id", F.col("_p.period_start").alias("period_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("prescriber_sketch")).alias("approx_prescribers"))
+
+
 def _prescriber_totals(fact: DataFrame, products: DataFrame, prescribers: DataFrame,
                        brand: str | None) -> DataFrame:
     prods = products.select("internal_prod_id", "brand_id", "brand_name")
@@ -133,14 +145,22 @@ def approx_prescribers_per_brand_week_job(spark: SparkSession, source_dir: str)
     return approx_prescribers_per_brand_week(src("rx_fact"), src("products"))
 
 
-def approx_prescribers_per_brand_job(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+def _stored_sketches(spark: SparkSession, source_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    src = TableFolder(spark, source_dir)
+    return (warehouse or Warehouse(spark)).replace(prescriber_sketches(src("rx_fact"), src("products")), "dw",
+                                                   "prescriber_sketches_weekly")
+
+
+def approx_prescribers_per_brand_job(spark: SparkSession, source_dir: str,
+                                     warehouse: Warehouse | None = None) -> DataFrame:
     """Store the weekly prescriber sketches, then roll them up into all-time reach per brand."""
-    from dimforge.sources.tables import Warehouse
+    return approx_prescribers_per_brand(_stored_sketches(spark, source_dir, warehouse))
 
-    src = TableFolder(spark, source_dir)
-    stored = (warehouse or Warehouse(spark)).replace(prescriber_sketches(src("rx_fact"), src("products")), "dw",
-                                                     "prescriber_sketches_weekly")
-    return approx_prescribers_per_brand(stored)
+
+def prescriber_brand_summary_from_sketches_job(spark: SparkSession, source_dir: str,
+                                               warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the weekly prescriber sketches, then roll them up into monthly and quarterly reach."""
+    return approx_prescribers_per_period(_stored_sketches(spark, source_dir, warehouse))
 
 
 def approx_trx_percentiles_by_brand_job(spark: SparkSession, source_dir: str) -> DataFrame:

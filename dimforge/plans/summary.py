@@ -93,6 +93,14 @@ def summary_incremental(stored: DataFrame, increment: DataFrame, products: DataF
     return finish(merged, data_week, ctx or RunContext())
 
 
+def read_data_week(control: DataFrame) -> dt.date:
+    """The data week from a control table's first column; anything but one row raises."""
+    rows = control.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError("the control table of the data week must hold exactly one row")
+    return rows[0][0]
+
+
 def new_writers_per_week(summary: DataFrame) -> DataFrame:
     """Per brand and first week: prescribers who started then, and how many are still ``NEW``."""
     return (summary.filter(F.col("first_rx_week").isNotNull())
@@ -143,9 +151,9 @@ def prescriber_summary_all_brands_job(spark: SparkSession, source_dir: str,
 
 
 def refresh_summary(fact: DataFrame, products: DataFrame, prescribers: DataFrame, warehouse: Warehouse,
-                    brand: str = BRAND, data_week: dt.date | str = DATA_WEEK, ctx: RunContext | None = None,
+                    brand: str | None = BRAND, data_week: dt.date | str = DATA_WEEK, ctx: RunContext | None = None,
                     table: str = "prescriber_brand_summary") -> DataFrame:
-    """Bring the stored brand summary up to date with the fact rows landed since the last run.
+    """Bring the stored summary of a brand (``None``: of all) up to date with the fact rows landed since the last run.
 
     The state is ``dw.prescriber_product_spans``, first and last periods per prescriber and product
     for every brand and also for prescribers unknown so far, and a one-row mark beside it (the
@@ -168,7 +176,8 @@ def refresh_summary(fact: DataFrame, products: DataFrame, prescribers: DataFrame
         spans = merge_spans(wh.read("dw", SPANS).unionByName(spans), keys)
     spans = wh.replace(spans, "dw", SPANS)
     wh.replace(high, "dw", f"{SPANS}_mark")
-    of_brand = products.filter(F.col("brand_name") == F.lit(brand)).select("internal_prod_id", "brand_id")
+    wanted = F.lit(True) if brand is None else F.col("brand_name") == F.lit(brand)
+    of_brand = products.filter(wanted).select("internal_prod_id", "brand_id")
     merged = merge_spans(spans.join(of_brand, "internal_prod_id").drop("internal_prod_id"), KEYS)
     return wh.replace(finish(known_prescribers(merged, prescribers), data_week, ctx or RunContext()), "dw", table)
 

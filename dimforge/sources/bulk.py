@@ -50,6 +50,22 @@ def _each(items: Sequence, fn, parallel: int) -> list:
         return list(pool.map(fn, items))
 
 
+def manifest_targets(manifest: Sequence[str], suffix: str = "") -> dict[str, str]:
+    """Target table to source name; two sources for one target raise."""
+    targets: dict[str, str] = {}
+    for s in _distinct_ci(manifest):
+        t = s.lower().rsplit(".", 1)[-1] + suffix
+        if t in targets:
+            raise TargetCollisionError(f"sources {targets[t]!r} and {s!r} both map to {t!r}")
+        targets[t] = s
+    return targets
+
+
+def snapshot(df: DataFrame, ctx: RunContext) -> DataFrame:
+    """A table's rows stamped with the time they are archived."""
+    return df.withColumn("etl_create_date", ctx.ts())
+
+
 def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callable[[str], DataFrame],
                     warehouse: Warehouse, layer: str = "raw", suffix: str = "", parallel: int = 8) -> DataFrame:
     """Fully reload every table in ``manifest`` into ``layer``.
@@ -59,13 +75,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[str], reader: Callab
     Target collisions raise before anything is written. Returns ``target_table``,
     ``source_table``, ``row_count`` (NULL when failed) and ``status`` (``loaded``/``failed``).
     """
-    sources = _distinct_ci(manifest)
-    targets: dict[str, str] = {}
-    for s in sources:
-        t = s.lower().rsplit(".", 1)[-1] + suffix
-        if t in targets and targets[t].lower() != s.lower():
-            raise TargetCollisionError(f"sources {targets[t]!r} and {s!r} both map to {t!r}")
-        targets[t] = s
+    targets = manifest_targets(manifest, suffix)
 
     def load(item):
         target, source = item
@@ -107,17 +117,16 @@ def archive_tables(spark: SparkSession, names: Sequence[str], reader: Callable[[
     ``failed`` and keep the earlier archive.
     """
 
-    def snapshot(name):
+    def archive(name):
         low = name.lower()
         if any(low.endswith(s.lower()) for s in skip_suffixes):
             return low, None, None, "skipped"
-        archive = f"{low}_arch"
+        target = f"{low}_arch"
         try:
-            df = reader(name).withColumn("etl_create_date", ctx.ts())
-            return low, archive, _copy(df, warehouse, layer, archive), "archived"
+            return low, target, _copy(snapshot(reader(name), ctx), warehouse, layer, target), "archived"
         except Exception:  # reported in the status row
             log.exception("could not archive %s", name)
             return low, None, None, "failed"
 
-    rows = _each(_distinct_ci(names), snapshot, parallel)
+    rows = _each(_distinct_ci(names), archive, parallel)
     return spark.createDataFrame(rows, "table_name string, archive_name string, row_count bigint, status string")
