@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,16 +82,21 @@ class Warehouse:
         object wrote is dropped once it is replaced; tables of earlier runs stay below
         ``_replaced``. Object stores copy on rename, so there a swap takes a copy's time.
         """
-        fresh = f"{self.root}/_incoming/{layer}/{name.lower()}-{uuid.uuid4().hex}"
         writer = df.write.option("compression", self.compression)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(fresh)
-        self._swap(fresh, layer, name)
+        self.replace_files(writer.parquet, layer, name)
         if partition_by:  # a partitioned table without rows has no file to tell its schema
             return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_files(self, write: Callable[[str], None], layer: str, name: str) -> str:
+        """Swap in whatever ``write`` stores in the new folder it is given; returns the folder's final path."""
+        fresh = f"{self.root}/_incoming/{layer}/{name.lower()}-{uuid.uuid4().hex}"
+        write(fresh)
+        self._swap(fresh, layer, name)
+        return self.path(layer, name)
+
     def _swap(self, fresh: str, layer: str, name: str) -> None:
         files, path = self._files()
         target = path(self.path(layer, name))
