@@ -14,7 +14,6 @@ from dimforge.llm.recurrent import Adam, Parameters, forward, gradients, new_par
 
 WINDOW, STEP = 32, 16
 CHARACTERS = 1024
-VOCABULARY = 8192
 #: At most about this many texts of each label are learned from, none longer than LEARN_BYTES.
 TEXTS_PER_LABEL, LEARN_BYTES = 1500, 8000
 #: Windows scored at once.
@@ -89,14 +88,14 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 12) -> Toxicit
     A toxic text needs one toxic window, and a clean text has none. So each epoch learns from the
     window that scores worst in each text, besides a random one of each clean text. At first, the
     worst window is the one with the words most typical of toxic texts; the same log odds start the
-    first number of each word's embedding.
+    first number of each word's embedding. Every word of three or more texts is known, as words of
+    languages with few texts are rare among all.
     """
     own = [np.unique(t[:, 0]) for t in texts]
     words, row = np.unique(np.concatenate(own), return_inverse=True)
     label = np.repeat(toxic, [len(t) for t in own])
     bad, good = (np.bincount(row[label == side], minlength=len(words)) for side in (True, False))
     known = np.flatnonzero(bad + good >= 3)
-    known = np.sort(known[np.argsort(-(bad + good)[known], kind="stable")[:VOCABULARY]])
     odds = np.log((bad[known] + 0.5) / (toxic.sum() + 1)) - np.log((good[known] + 0.5) / ((~toxic).sum() + 1))
     odds *= (bad + good)[known] / ((bad + good)[known] + 3)
     reader = Reader(words[known])

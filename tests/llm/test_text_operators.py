@@ -177,6 +177,12 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.learn(docs, labels.limit(0)) is None
 
 
+def test_rare_words_of_three_texts_are_known():
+    frequent, rare = np.arange(1, 20_001, dtype=np.uint64), np.uint64(30_000)
+    texts = [np.stack([np.append(frequent, rare) if k < 3 else frequent] * 3, axis=1) for k in range(6)]
+    assert rare in toxicity.fit(texts, np.arange(6) < 3, epochs=0).reader.known
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOC + ", lang string")
     for operator in (near_duplicates.link_documents, near_duplicates.keep_one, personal_data.report, personal_data.sanitise, quality_rules.judge, languages.keep_identified):
