@@ -1,4 +1,4 @@
-"""Benchmark passages inside documents, found by SimHash fingerprints of windows as long as the items."""
+"""Benchmark passages inside documents, found by word runs that every close enough copy must share."""
 
 from __future__ import annotations
 
@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.bytewords import LETTERS_DIGITS, hashed_words, shingles
 
-GRID = 4  # windows start at every fourth word
 LEAST_WORDS = 8
-RADIUS = 7  # bits; with four blocks, one of them differs in at most one bit
 CHUNK = 1 << 16
 ITEMS_AT_ONCE = 20_000
-#: Window lengths: multiples of GRID, at most a quarter apart, so that a window covers most of its item.
-LENGTHS = np.array(sorted({GRID * int(1.2**k) for k in range(60)}))
+SIEVE_BITS = 20
 
 
 def words_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -28,65 +25,63 @@ def words_of(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 class PassageIndex:
-    """Fingerprints of benchmark items, ready to be met by windows on a grid of words.
+    """Benchmark items, filed under some of their five-word shingles.
 
-    Wherever an item stands in a text, a grid window begins at one of its first GRID words. So each
-    item has GRID fingerprints, one for each place, and an unchanged copy is at distance 0 of one.
-    Fingerprints are filed under their four 16-bit blocks and all blocks one bit away: whatever lies
-    within RADIUS has a block in common with them.
+    A window that is `percent` alike has at least that share of the item's shingles. So each item is
+    filed under shingles that make up more than the rest of it: a window without any of them can't
+    be alike enough, however it was edited. Those that the fewest items share are taken.
     """
 
     def __init__(self, items: Iterable[tuple[int, str]], percent: int = 80) -> None:
         rows = [(i, t) for i, t in items if i is not None and t]
         self.ids, self.percent = [i for i, _ in rows], percent
         self.words = list(words_of(pa.array([t for _, t in rows], pa.string())))
-        filed: dict[int, list[tuple[int, int, int]]] = {}
-        for item, words in enumerate(self.words):
-            for phase in range(GRID if len(words) >= LEAST_WORDS else 0):
-                length = int(LENGTHS[np.searchsorted(LENGTHS, len(words) - phase, "right") - 1])
-                (print_,) = fingerprints(ones(words[phase : phase + length]), length)
-                filed.setdefault(length, []).append((int(print_), item, phase))
-        self.tables = {length: self._table(np.array(rows, np.uint64)) for length, rows in filed.items()}
+        self.counts = [Counter(shingles(w).tolist()) if len(w) >= LEAST_WORDS else Counter() for w in self.words]
+        shared = Counter(s for own in self.counts for s in own)
+        filed: list[tuple[int, int]] = []
+        for item, own in enumerate(self.counts):
+            spare = own.total() * (100 - percent)
+            for shingle in sorted(own, key=lambda s: (shared[s], s)):
+                if spare < 0:
+                    break
+                filed.append((shingle, item))
+                spare -= 100 * own[shingle]
+        filed.sort()
+        self.keys, self.items = np.array([s for s, _ in filed], np.uint64), np.array([i for _, i in filed], np.int64)
+        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.sieve[self.keys >> np.uint64(64 - SIEVE_BITS)] = True
         self.longest = max((len(w) for w in self.words), default=0)
 
-    @staticmethod
-    def _table(rows: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        near = np.append(0, 1 << np.arange(16)).astype(np.uint64)
-        blocks = []
-        for b in range(4):
-            values = (((rows[:, 0] >> np.uint64(16 * b)) & np.uint64(0xFFFF))[:, None] ^ near).ravel().astype(np.int64)
-            order = np.argsort(values, kind="stable")
-            blocks.append((np.searchsorted(values[order], np.arange(65537)), order // len(near)))
-        return rows, blocks
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(item, start) where a window's fingerprint is within RADIUS of the item's."""
-        sums, found = ones(words), set()
-        for length, (rows, blocks) in self.tables.items():
-            if length > len(words):
-                continue
-            prints = fingerprints(sums, length)
-            for b, (starts, members) in enumerate(blocks):
-                value = ((prints >> np.uint64(16 * b)) & np.uint64(0xFFFF)).astype(np.int64)
-                first, count = starts[value], starts[value + 1] - starts[value]
-                window = np.repeat(np.arange(len(prints)), count)
-                within = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-                row = members[np.repeat(first, count) + within]
-                near = np.bitwise_count(prints[window] ^ rows[row, 0]) <= RADIUS
-                found.update(zip(rows[row[near], 1].tolist(), (GRID * window[near] - rows[row[near], 2].astype(np.int64)).tolist()))
-        return found
+    def candidates(self, runs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item that has filed shingles among the runs, with their places in ascending order."""
+        places = np.flatnonzero(self.sieve[runs >> np.uint64(64 - SIEVE_BITS)])
+        first, last = (np.searchsorted(self.keys, runs[places], side) for side in ("left", "right"))
+        count = last - first
+        place = np.repeat(places, count)
+        item = self.items[np.repeat(first, count) + np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count)]
+        order = np.argsort(item, kind="stable")
+        items, starts = np.unique(item[order], return_index=True)
+        yield from zip(items.tolist(), np.split(place[order], starts[1:]))
 
     def matches(self, words: np.ndarray, edges: np.ndarray) -> dict[tuple[int, int], float]:
-        """(text, item) -> best similarity in percent, for texts that stand in words between the edges."""
+        """(text, item) -> best similarity in percent, for texts that stand in words between the edges.
+
+        Edges outside the words say that the text goes on there.
+        """
         best: dict[tuple[int, int], float] = {}
-        for item, start in self.candidates(words):
-            own = self.words[item]
-            text = int(np.searchsorted(edges, max(start, 0) + len(own) // 2, "right")) - 1
-            low, high = max(start, int(edges[text])), min(start + len(own), int(edges[text + 1]))
-            if low < high:
-                same = weighted_similarity(own, words[low:high])
-                if same >= self.percent:
-                    best[text, item] = max(same, best.get((text, item), 0))
+        runs = shingles(words) if len(words) >= 5 else words[:0]
+        for item, places in self.candidates(runs):
+            own = self.counts[item]
+            size = own.total()
+            text = np.searchsorted(edges, places, "right") - 1
+            for group in np.split(places, np.flatnonzero((np.diff(places) >= size) | (np.diff(text) > 0)) + 1):
+                at = int(np.searchsorted(edges, group[0], "right")) - 1
+                begin, end = int(edges[at]), int(edges[at + 1]) - 4
+                low, high = max(int(group[0]) - size + 1, begin, 0), min(int(group[-1]) + size, end, len(runs))
+                if low < high:
+                    same = best_window(own, runs[low:high], low == begin, high == end)
+                    if same >= self.percent:
+                        best[at, item] = max(same, best.get((at, item), 0))
         return best
 
     def search(self, texts: pa.Array) -> Iterator[list[tuple[int, float]]]:
@@ -96,9 +91,8 @@ class PassageIndex:
         def flush() -> Iterator[list[tuple[int, float]]]:
             if not waiting:
                 return
-            padded = [np.append(w, np.zeros(-len(w) % GRID, np.uint64)) for w in waiting]
             found: list[list[tuple[int, float]]] = [[] for _ in waiting]
-            for (text, item), same in sorted(self.matches(np.concatenate(padded), np.cumsum([0, *map(len, padded)])).items()):
+            for (text, item), same in sorted(self.matches(np.concatenate(waiting), np.cumsum([0, *map(len, waiting)])).items()):
                 found[text].append((self.ids[item], same))
             waiting.clear()
             yield from found
@@ -108,10 +102,10 @@ class PassageIndex:
             if len(words) > CHUNK:
                 yield from flush()
                 size, best = 0, {}
-                overlap = -(-self.longest // GRID) * GRID + GRID
                 for at in range(0, len(words), CHUNK):
-                    part = words[at : at + CHUNK + overlap]
-                    for (_, item), same in self.matches(part, np.array([0, len(part)])).items():
+                    part = words[at : at + CHUNK + self.longest]
+                    edges = np.array([-1 if at else 0, len(part) + (at + len(part) < len(words))])
+                    for (_, item), same in self.matches(part, edges).items():
                         best[item] = max(same, best.get(item, 0))
                 yield [(self.ids[item], same) for item, same in sorted(best.items())]
                 continue
@@ -123,27 +117,28 @@ class PassageIndex:
         yield from flush()
 
 
-def ones(words: np.ndarray) -> np.ndarray:
-    """Running counts of one-bits in the word hashes, for each of 64 positions, at every grid point.
+def best_window(own: Counter, runs: np.ndarray, begins: bool, ends: bool) -> float:
+    """The largest weighted Jaccard similarity in percent of an item's shingles and those of a window of runs.
 
-    Counts wrap at 2**16, which differences over shorter windows don't notice.
+    Windows have as many shingles as the item, or fewer where the text begins or ends with the runs. A
+    shingle that the item has n times counts for a window while it is among the first n of its kind in there.
     """
-    whole = len(words) // GRID * GRID
-    bits = np.unpackbits(np.ascontiguousarray(words[:whole]).view(np.uint8).reshape(-1, 8), axis=1)
-    sums = bits.reshape(-1, GRID, 64).sum(axis=1, dtype=np.uint16)
-    return np.cumsum(np.concatenate([np.zeros((1, 64), np.uint16), sums]), axis=0, dtype=np.uint16)
-
-
-def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of each grid window: a bit is set if most of the window's words have it set."""
-    step = length // GRID
-    return np.packbits((sums[step:] - sums[:-step]) > length // 2, axis=1).view(np.uint64).ravel()
-
-
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity in percent of the five-word shingles, each weighing its number of occurrences."""
-    x, y = Counter(shingles(a).tolist()), Counter(shingles(b).tolist())
-    return 100 * (x & y).total() / (x | y).total()
+    size, n = own.total(), len(runs)
+    steps = np.zeros(n + size + 1, np.int64)  # by the window's start, from 1 - size on
+    seen: dict[int, list[int]] = {}
+    for place, shingle in enumerate(runs.tolist()):
+        if often := own.get(shingle):
+            before = seen.setdefault(shingle, [])
+            after = before[-often] + 1 if len(before) >= often else 1 - size
+            steps[max(after, place - size + 1) + size - 1] += 1
+            steps[place + size] -= 1
+            before.append(place)
+    starts = np.arange(1 - size if begins else 0, n if ends else n - size + 1)
+    if not len(starts):
+        return 0.0
+    held = np.minimum(starts + size, n) - np.maximum(starts, 0)
+    same = np.cumsum(steps)[starts + size - 1]
+    return float((100 * same / (size + held - same)).max())
 
 
 def passages_in(text: Column, index: PassageIndex) -> Column:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +150,29 @@ def test_benchmark_passages_are_found_anywhere(spark):
     assert {r["doc_id"] for r in decontamination.keep_clean(table, benchmark).collect()} == {100, 101, 102}
 
 
+def similarity(a, b):
+    """Weighted Jaccard similarity of the five-word runs of two lists of words."""
+    x, y = (Counter(tuple(t[k : k + 5]) for k in range(len(t) - 4)) for t in (a, b))
+    return (x & y).total() / (x | y).total()
+
+
+def test_edited_passages_are_found_like_by_brute_force(spark):
+    rng, items, docs, want = random.Random(4), [], [], set()
+    for i in range(240):
+        item = prose(1000 + i, rng.choice([10, 40, 59, 150]), 3000)
+        copy, cut = list(item), rng.randint(0, len(item) // 6)
+        at = rng.choice([0, len(item) - cut, rng.randint(0, len(item) - cut)])
+        copy[at : at + cut] = [f"new{k}" for k in range(rng.choice([cut, cut, 0, cut + 1]))]
+        text = [*prose(5000 + i, rng.choice([0, 3, 50])), *copy, *prose(7000 + i, rng.choice([0, 3, 50]))]
+        windows = [text[max(0, k) : k + len(item)] for k in range(-len(item) + 5, len(text) - 4)]
+        if max(similarity(item, w) for w in windows if len(w) > 4) >= 0.8:
+            want.add((i, i))
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join(text)))
+    found = decontamination.contaminated(spark.createDataFrame(docs, DOC), spark.createDataFrame(items, "item_id long, text string"))
+    assert 100 < len(want) < 240 and {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
 def test_languages_of_held_out_tables(spark, data_root):
     found = languages.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "lang")
