@@ -15,8 +15,10 @@ from dimforge.context import checkpoint_dir
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of a protected value that count as its context, and how far they are looked for.
 CONTEXT_WORDS, CONTEXT_REACH = 5, 200
-#: A word gives a value away if it was seen beside it in so many different contexts and tells this share of its information.
+#: A word gives a value away if its texts hold the value in so many different contexts and it tells this share of its information.
 LEAST_CONTEXTS, DISCLOSED = 3, 0.5
+#: It does so even in texts without the value if this share of all texts with the word hold the value.
+ALONE = 0.5
 BROADCAST_ROWS = 1_000_000
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -26,8 +28,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
-SPAN = "struct<kind: string, start: long, end: long>"
-FOUND = f"struct<base: array<{SPAN}>, beside: array<struct<entity: long, context: long, term: string, start: long, end: long>>>"
+SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -61,33 +63,70 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def beside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """The words around each protected value, as long as they aren't part of one themselves."""
-    taken = [(a, b) for a, _, b in spans]
-    for start, _, end in spans:
-        low = max(0, start - CONTEXT_REACH)
-        left = [(m.start(), m.end()) for m in WORD.finditer(text, low, start) if m.start() > low or not low][-CONTEXT_WORDS:]
-        right = [(m.start(), m.end()) for m in WORD.finditer(text, end, min(len(text), end + CONTEXT_REACH))][:CONTEXT_WORDS]
-        words = [(a, b) for a, b in left + right if not any(a < d and c < b for c, d in taken if c < end + CONTEXT_REACH and d > low)]
-        hashed = lambda t: xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) - (1 << 63)
-        entity, context = hashed(text[start:end].lower()), hashed(" ".join(text[a:b] for a, b in words).lower())
-        for a, b in words:
-            yield {"entity": entity, "context": context, "term": text[a:b].lower(), "start": a, "end": b}
+def free_words(text: str, spans: list[tuple[int, int, int]], low: int = 0, high: int | None = None) -> Iterator[tuple[int, int]]:
+    """(start, end) of the words between two places that aren't part of a protected value; spans are in order."""
+    k, done = 0, 0
+    for m in WORD.finditer(text, low, len(text) if high is None else high):
+        while k < len(spans) and spans[k][0] < m.end():
+            done = max(done, spans[k][2])
+            k += 1
+        if m.start() >= done:
+            yield m.start(), m.end()
 
 
-def found_in(text: Column) -> Column:
-    """The protected values of a text column and the words beside them; null has none."""
+def _hashed(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
-    @F.arrow_udf(FOUND)
+
+def values_in(text: Column) -> Column:
+    """Each protected value of a text column with its context, the words around it, both hashed; null has none."""
+
+    @F.arrow_udf("array<struct<entity: long, context: long>>")
+    def values(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            text = text.as_py() or ""
+            spans, row = base_spans(text), []
+            for start, _, end in spans:
+                low = max(0, start - CONTEXT_REACH)
+                left = [text[a:b] for a, b in free_words(text, spans, low, start) if a > low or not low][-CONTEXT_WORDS:]
+                right = [text[a:b] for a, b in free_words(text, spans, end, min(len(text), end + CONTEXT_REACH))][:CONTEXT_WORDS]
+                row.append({"entity": _hashed(text[start:end].lower()), "context": _hashed(" ".join(left + right).lower())})
+            rows.append(row)
+        return pa.array(rows, pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64())])))
+
+    return values(text)
+
+
+def terms_in(text: Column) -> Column:
+    """The different words of a text column in lower case, but for those inside protected values."""
+
+    @F.arrow_udf("array<string>")
+    def terms(texts: pa.Array) -> pa.Array:
+        texts = [text.as_py() or "" for text in texts]
+        return pa.array([sorted({t[a:b].lower() for a, b in free_words(t, base_spans(t))}) for t in texts], pa.list_(pa.string()))
+
+    return terms(text)
+
+
+def spans_in(text: Column, revealing: dict[int | None, frozenset[str]]) -> Column:
+    """The spans of protected values in a text column, and of all places of revealing words; null has none.
+
+    Words count in texts that hold the value they are filed under, and those under None in all texts.
+    """
+
+    @F.arrow_udf(f"struct<base: {SPANS}, terms: {SPANS}>")
     def found(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             text = text.as_py() or ""
             spans = base_spans(text)
-            rows.append({"base": [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans], "beside": list(beside(text, spans))})
-        span = [("start", pa.int64()), ("end", pa.int64())]
-        near = [("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string()), *span]
-        return pa.array(rows, pa.struct([("base", pa.list_(pa.struct([("kind", pa.string()), *span]))), ("beside", pa.list_(pa.struct(near)))]))
+            held = {_hashed(text[a:b].lower()) for a, _, b in spans} if revealing else ()
+            telling = frozenset().union(*(revealing.get(k, ()) for k in (None, *held)))
+            words = free_words(text, spans) if telling else ()
+            rows.append({"base": [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans],
+                         "terms": [{"kind": "term", "start": a, "end": b} for a, b in words if text[a:b].lower() in telling]})
+        return pa.array(rows, pa.struct([("base", pa.list_(SPAN)), ("terms", pa.list_(SPAN))]))
 
     return found(text)
 
@@ -96,41 +135,49 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """(entity, term) where the term discloses the entity.
+def revealing_terms(docs: DataFrame) -> dict[int | None, frozenset[str]]:
+    """The words that disclose each protected value, by its hash; under None, those that do so in any text.
 
-    near: entity, context, term. The information that a term gives about an entity is their pointwise
-    mutual information over the corpus; the entity's own information is that of its number of contexts.
-    Contexts count once however often they are copied, and terms are counted in all documents.
+    The information that a word gives about a value is their pointwise mutual information over the
+    corpus; the value's own information is that of its number of contexts. Copies of a text count
+    once, and so do equal contexts of a value. Only texts with a value of enough contexts are split
+    into pairs of value and word.
     """
-    contexts = near.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS)
-    both = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
-    pairs = both.join(contexts, "entity").checkpoint()
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    terms = docs.select(words).groupBy("term").agg(F.count("*").alias("n_term"))  # counted before the join, so it gets a row per word and not per place
-    total = F.lit(float(docs.count()))
-    n_term = F.greatest(F.coalesce("n_term", F.lit(1)), F.lit(1))
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    values = texts.select("text_hash", F.explode(values_in(F.col("text"))).alias("value")).select("text_hash", "value.*").distinct().checkpoint()
+    recurring = values.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS).checkpoint()
+    if recurring.isEmpty():
+        return {}
+    held = values.join(_small(recurring), "entity").groupBy("text_hash").agg(F.collect_list(F.struct("entity", "context", "n_entity")).alias("values")).checkpoint()
+    holders = texts.join(_small(held.select("text_hash")), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    words = holders.select("text_hash", terms_in(F.col("text")).alias("terms")).join(_small(held), "text_hash")
+    pairs = words.select("values", F.explode("terms").alias("term")).select("term", F.explode("values").alias("value")).select("term", "value.*")
+    both = pairs.groupBy("entity", "n_entity", "term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS).checkpoint()
+    if both.isEmpty():
+        return {}
+    copies = texts.groupBy("text_hash").count().checkpoint()
+    repeated = _small(copies.where("count > 1"))
+    split = F.array_distinct(F.transform(F.split("text", r"[^\p{L}\p{Nl}\p{No}]+"), F.lower))
+    weighed = texts.join(repeated, "text_hash", "left").select(F.explode(split).alias("term"), (1 / F.coalesce("count", F.lit(1))).alias("share"))
+    terms = weighed.groupBy("term").agg(F.sum("share").alias("n_term"))  # counted before the join, so it gets a row per word and not per place
+    total = F.lit(float(copies.count()))
+    n_term = F.greatest(F.coalesce("n_term", F.lit(1.0)), F.lit(1.0))
     told = F.log(total * F.col("n_both") / (F.col("n_entity") * n_term))
-    return pairs.join(terms, "term", "left").where(told >= DISCLOSED * F.log(total / F.col("n_entity"))).where(told > 0).select("entity", "term")
+    telling = both.join(terms, "term", "left").where(told >= DISCLOSED * F.log(total / F.col("n_entity"))).where(told > 0)
+    alone = F.col("n_both") >= ALONE * n_term
+    filed = telling.select(F.when(~alone, F.col("entity")).alias("entity"), "term").groupBy("entity").agg(F.collect_set("term").alias("terms"))
+    return {r["entity"]: frozenset(r["terms"]) for r in filed.toArrow().to_pylist()}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, base and terms: the spans of protected values and of the words that reveal them.
+    """doc_id, base and terms: the spans of protected values and of the words that reveal one.
 
     One row per input row. Spans count code points, ends are exclusive. Null and empty texts have no
-    spans. Words are only reported beside the value that they reveal. Other columns are ignored.
+    spans. A revealing word is reported at each of its places in the texts that hold the value, and in
+    all other texts too if it mostly occurs together with the value. Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found_in(F.col("text")).alias("found")).select("doc_id", "text_hash", "found.*").checkpoint()
-    near = found.where(F.size("beside") > 0).select("doc_id", "text_hash", F.explode("beside").alias("near")).select("doc_id", "text_hash", "near.*")
-    revealing = _small(revealing_terms(near.select("entity", "context", "term"), docs).checkpoint())
-    span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    terms = near.join(revealing, ["entity", "term"], "left_semi").groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("terms")).checkpoint()
-    same = F.col("f.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("f.text_hash") == F.col("t.text_hash"))
-    joined = found.alias("f").join(_small(terms).alias("t"), same, "left")
-    return joined.select("f.doc_id", "f.text_hash", "base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms"))
+    return docs.select("doc_id", spans_in(F.col("text"), revealing_terms(docs)).alias("found")).select("doc_id", "found.*")
 
 
 def joined_spans(spans: Column) -> Column:
@@ -166,15 +213,9 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """The same rows and columns, with personal data in `text` masked; clean texts stay as they are.
-
-    Only rows that have spans are looked up, so texts are not shuffled unless very many have some.
-    """
-    found = find_personal_data(docs).select("doc_id", "text_hash", F.concat("base", "terms").alias("spans")).where(F.size("spans") > 0)
-    spans = _small(found.dropDuplicates(["doc_id", "text_hash"]).checkpoint()).alias("s")
-    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.text_hash"))
-    text = F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(masked(F.col("d.text"), F.col("s.spans"))).alias("text")
-    return docs.alias("d").join(spans, same, "left").select(*[text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    """The same rows and columns, with personal data in `text` masked; clean texts stay as they are."""
+    found = spans_in(F.col("text"), revealing_terms(docs))
+    return docs.withColumn("text", masked(F.col("text"), F.concat(found["base"], found["terms"])))
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -113,6 +113,15 @@ def test_words_that_reveal_a_protected_value_are_masked_beside_it(spark):
     assert all(out[i] == t for i, t in rows[6:]) and out[None] is None and out[300] == ""
 
 
+def test_revealing_words_are_masked_far_from_the_value_and_without_it(spark):
+    filler = [" ".join(prose(k, 90, 20_000)) for k in range(400)]
+    rows = [(i, f"{t} me@home.net {t} goalkeeper {t}" if i < 6 else t) for i, t in enumerate(filler)]  # an invented address
+    rows += [(500, f"The Goalkeeper, {filler[7]}"), *((600 + k, f"{filler[0]} goalkeeper") for k in range(2)), *((700 + k, f"{filler[1]} goalkeeper") for k in [0] * 50)]
+    out = {r["doc_id"]: r["text"] for r in personal_data.sanitise(spark.createDataFrame(rows, DOC)).collect()}
+    assert all("[EMAIL]" in out[i] and "[TERM]" in out[i] for i in range(6))
+    assert out[500].startswith("The [TERM], ") and not any("goalkeeper" in t.lower() for t in out.values())
+
+
 def test_quality_measures_equal_plain_counts(texts):
     rows, docs = texts
     found = {r["doc_id"]: (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"], r["base_failed"]) for r in quality_rules.judge(docs).collect()}
