@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.bytewords import LETTERS_DIGITS, hashed_words, shingles
 
-LEAST_WORDS = 8
+#: Words in a run; shorter items are looked up as whole word sequences.
+RUN = 5
 CHUNK = 1 << 16
 ITEMS_AT_ONCE = 20_000
 SIEVE_BITS = 20
@@ -36,7 +37,7 @@ class PassageIndex:
         rows = [(i, t) for i, t in items if i is not None and t]
         self.ids, self.percent = [i for i, _ in rows], percent
         self.words = list(words_of(pa.array([t for _, t in rows], pa.string())))
-        self.counts = [Counter(shingles(w).tolist()) if len(w) >= LEAST_WORDS else Counter() for w in self.words]
+        self.counts = [Counter(shingles(w).tolist()) if len(w) >= RUN else Counter() for w in self.words]
         shared = Counter(s for own in self.counts for s in own)
         filed: list[tuple[int, int]] = []
         for item, own in enumerate(self.counts):
@@ -50,6 +51,10 @@ class PassageIndex:
         self.keys, self.items = np.array([s for s, _ in filed], np.uint64), np.array([i for _, i in filed], np.int64)
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[self.keys >> np.uint64(64 - SIEVE_BITS)] = True
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, words in enumerate(self.words):
+            if 0 < len(words) < RUN:
+                self.short.setdefault(len(words), {}).setdefault(int(shingles(words, len(words))[0]), []).append(item)
         self.longest = max((len(w) for w in self.words), default=0)
 
     def candidates(self, runs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,7 +74,13 @@ class PassageIndex:
         Edges outside the words say that the text goes on there.
         """
         best: dict[tuple[int, int], float] = {}
-        runs = shingles(words) if len(words) >= 5 else words[:0]
+        runs = shingles(words) if len(words) >= RUN else words[:0]
+        for size, wanted in self.short.items():
+            found = shingles(words, size) if len(words) >= size else words[:0]
+            for place in np.flatnonzero(np.isin(found, np.array(list(wanted), np.uint64))).tolist():
+                at = int(np.searchsorted(edges, place, "right")) - 1
+                if place + size <= edges[at + 1]:
+                    best.update({(at, item): 100.0 for item in wanted[int(found[place])]})
         for item, places in self.candidates(runs):
             own = self.counts[item]
             size = own.total()
@@ -164,9 +175,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Da
     """doc_id, item_id and similarity of each benchmark item that stands in a document.
 
     Every part of every text is searched. A window counts if at least `percent` of its weighted
-    five-word shingles are the item's; words are runs of letters and digits in lower case. Items
-    of fewer than LEAST_WORDS words are too common to identify a leak and are left out, as are null
-    items and texts. Repeated rows are reported each; other columns are ignored. Nothing is shuffled.
+    five-word shingles are the item's; words are runs of letters and digits in lower case. An item
+    of fewer than five words is found where exactly its words follow each other. Null items and texts
+    are left out, and so are items without a word. Repeated rows are reported each; other columns are ignored. Nothing is shuffled.
     """
     hits = None
     for index in indexes(benchmark, percent):

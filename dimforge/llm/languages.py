@@ -16,6 +16,8 @@ GRAMS = 2048
 #: At most about this many labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
+#: A text is foreign to a language if its trigrams are less usual there than in this share of the learned texts.
+RAREST = 0.001
 #: Families by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": "af da de en is lb nb nl nn no sv", "romance": "ca es fr gl it pt ro", "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
@@ -38,7 +40,7 @@ def _gram_codes(raw: np.ndarray) -> np.ndarray:
 
 
 def gram_profiles(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For runs of texts, one row each: square roots of the trigram counts of the whole text, of length 1."""
+    """For runs of texts, one row each: square roots of the trigram counts of the whole text."""
     data, offsets = text_bytes(texts)
     for first, last in row_blocks(offsets, rows=256):
         counts = np.zeros((last - first, GRAMS), np.float32)
@@ -52,8 +54,11 @@ def gram_profiles(texts: pa.Array) -> Iterator[np.ndarray]:
                 owner = np.repeat(np.arange(last - first), np.diff(edges))
                 codes = (owner[:-2] * GRAMS + codes)[owner[:-2] == owner[2:]]
             counts += np.bincount(codes, minlength=counts.size).reshape(counts.shape)
-        profile = np.sqrt(counts)
-        yield profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
+        yield np.sqrt(counts)
+
+
+def unit_rows(profiles: np.ndarray) -> np.ndarray:
+    return profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
 
 
 def support_vector_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, rounds: int = 200) -> np.ndarray:
@@ -95,22 +100,51 @@ class OneVersusOne:
         return best, least[np.arange(len(x)), best]
 
 
+class Usage:
+    """How usual trigrams are in one language, so that texts in none of the learned ones can be told.
+
+    A text's usage is the mean log probability of its trigrams. It scatters the more, the shorter the text
+    is; `slack` is what learned texts need beyond four deviations of a text of their length.
+    """
+
+    def __init__(self, x: np.ndarray, counts: np.ndarray) -> None:
+        share = (x**2).mean(axis=0) + 0.02 / GRAMS
+        self.log = np.log(share / share.sum()).astype(np.float32)
+        self.mean = float(share @ self.log / share.sum())
+        self.deviation = float(np.sqrt(share @ (self.log - self.mean) ** 2 / share.sum()))
+        self.slack = 0.0
+        self.slack = max(0.0, -float(np.quantile(self.above(x, counts), RAREST)))
+
+    def above(self, x: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How far each text's usage lies above the least that the language allows."""
+        return x**2 @ self.log - self.mean + self.slack + 4 * self.deviation / np.sqrt(np.maximum(counts, 1))
+
+
 class LanguageModel:
-    def __init__(self, x: np.ndarray, languages: np.ndarray) -> None:
+    """Learned from square roots of trigram counts, one row for each text."""
+
+    def __init__(self, profiles: np.ndarray, languages: np.ndarray) -> None:
+        x, counts = unit_rows(profiles), (profiles**2).sum(axis=1)
         families = np.array([FAMILY_OF.get(code, code) for code in languages.tolist()], object)
         self.family = OneVersusOne(x, families)
         self.within = [OneVersusOne(x[families == name], languages[families == name]) for name in self.family.names]
+        self.usage = {name: Usage(x[languages == name], counts[languages == name]) for name in set(languages.tolist())}
 
-    def predict(self, x: np.ndarray) -> tuple[list[str], np.ndarray]:
+    def predict(self, profiles: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and score of each text, and whether its trigrams are usual in that language."""
+        x, counts = unit_rows(profiles), (profiles**2).sum(axis=1)
         family, score = self.family.predict(x)
-        names = np.full(len(x), UNKNOWN, object)
+        names, usual = np.full(len(x), UNKNOWN, object), np.zeros(len(x), bool)
         for k, machine in enumerate(self.within):
             rows = np.flatnonzero(family == k)
             if len(rows):
                 best, sure = machine.predict(x[rows])
                 names[rows] = np.array(machine.names, object)[best]
                 score[rows] *= sure
-        return names.tolist(), score
+        for name, usage in self.usage.items():
+            rows = np.flatnonzero(names == name)
+            usual[rows] = usage.above(x[rows], counts[rows]) >= 0
+        return names.tolist(), score, usual
 
 
 def _has_letter(text: Column) -> Column:
@@ -120,15 +154,16 @@ def _has_letter(text: Column) -> Column:
 def learn(labelled: DataFrame) -> LanguageModel | None:
     """Fit a model to rows of text and lang; None if no row has both.
 
-    Learns from about TEXTS_PER_LANGUAGE texts of each language, chosen by a hash of the text. Tasks
-    turn them into profiles, so the driver gets GRAMS numbers for each, however long the texts are.
+    Learns from about TEXTS_PER_LANGUAGE different texts of each language, chosen by a hash of the text.
+    Tasks turn them into profiles, so the driver gets GRAMS numbers for each, however long the texts are.
     """
     known = labelled.select("text", "lang").where(F.col("lang").isNotNull() & (F.col("lang") != UNKNOWN) & _has_letter(F.col("text")))
-    counts = known.groupBy("lang").count().collect()
+    counts = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count")).collect()
     if not counts:
         return None
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["count"]))])
     chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    chosen = chosen.withColumn("hash", F.xxhash64("text")).dropDuplicates(["lang", "hash"])
 
     @F.arrow_udf("binary")
     def profile(texts: pa.Array) -> pa.Array:
@@ -142,18 +177,23 @@ def learn(labelled: DataFrame) -> LanguageModel | None:
 
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:
-    """A struct of lang and score for a text column, read whole; texts without a letter are `und` with score 0."""
+    """A struct of lang, score and usual for a text column, read whole; texts without a letter are `und` with score 0.
+
+    usual tells whether the text looks like the language at all. Texts in other languages and gibberish don't.
+    """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, usual boolean")
     def predicted(texts: pa.Array) -> pa.Array:
-        names, scores = [], [np.zeros(0)]
+        names, scores, usual = [], [np.zeros(0)], [np.zeros(0, bool)]
         for rows in gram_profiles(texts):
-            found, score = model.predict(rows) if model else ([UNKNOWN] * len(rows), np.zeros(len(rows)))
+            found, score, fits = model.predict(rows) if model else ([UNKNOWN] * len(rows), np.zeros(len(rows)), np.zeros(len(rows), bool))
             names += found
             scores.append(score)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores), pa.float64())], ["lang", "score"])
+            usual.append(fits)
+        columns = [pa.array(names, pa.string()), pa.array(np.concatenate(scores), pa.float64()), pa.array(np.concatenate(usual))]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "usual"])
 
-    nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("usual"))
     return F.when(_has_letter(text), predicted(text)).otherwise(nothing)
 
 
@@ -165,10 +205,11 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows whose text is in a language that the rows' own labels teach, columns as they are.
 
-    Rows without a letter go. If no row has a label, every row with a letter stays.
+    Rows without a letter go, and so do texts that look like none of these languages. If no row has a
+    label, every row with a letter stays.
     """
     model = learn(docs)
-    return docs.where(language_of(F.col("text"), model)["lang"] != UNKNOWN if model else _has_letter(F.col("text")))
+    return docs.where(language_of(F.col("text"), model)["usual"] if model else _has_letter(F.col("text")))
 
 
 def held_out(doc_id: Column) -> Column:

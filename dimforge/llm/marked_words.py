@@ -17,9 +17,9 @@ import sentencepiece
 MARKER = "▁"
 MARKED = re.compile(f"[ {MARKER}]++[^ {MARKER}]*+")
 #: A text is taken in parts of about so many characters, so that its words never exist all at once.
-PART = 1 << 20
+PART = 1 << 18
 #: A table is emptied at this many words, and longer words than this many characters aren't kept.
-KEPT_WORDS, KEPT_LENGTH = 300_000, 64
+KEPT_WORDS, KEPT_LENGTH = 200_000, 64
 #: Characters that a normaliser for compatible forms, case or blanks would change.
 CHANGEABLE = "½ﬁＡA　\t"
 

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.context import checkpoint_dir
 from dimforge.llm.vocabulary import PATTERN, Vocabulary, read_vocabulary
 
 GROUP_DOCUMENTS = 4096
@@ -69,23 +70,29 @@ def pieces_of(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: in
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """Place every document's ids in sequences of at most `capacity` ids; one row per piece.
 
-    A document is encoded once, closed by `end_id` and cut into full sequences and a rest. Pieces go
-    to random groups of about GROUP_DOCUMENTS documents, and each group packs its pieces by first
-    fit, longest first. Only lengths and checksums are shuffled, never texts or ids.
+    A document is encoded once, closed by `end_id` and cut into full sequences and a rest. Full pieces
+    are sequences of their own. The rests, one for each document at most, go to random groups of about
+    GROUP_DOCUMENTS, and each group packs its own by first fit, longest first. Only lengths and checksums
+    are stored and shuffled, never texts or ids.
 
-    A null or empty text is the single id `end_id`. Repeated rows are packed each on their own. An
-    empty table gives no row. Other columns are ignored.
+    A null or empty text is the single id `end_id`. Repeated rows and rows without doc_id are packed each
+    on their own. An empty table gives no row. Other columns are ignored.
     """
-    groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
+    checkpoint_dir(docs.sparkSession)
+    numbered = pieces_of(docs, read_vocabulary(tokenizer), capacity, end_id).withColumn("number", F.monotonically_increasing_id())
+    pieces = numbered.checkpoint()  # a retried task must not number its pieces anew
+    full, rests = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    groups = max(1, -(-rests.count() // GROUP_DOCUMENTS))
 
     def place(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
+        pieces = pieces.sort_values("number", ignore_index=True)
         bins, offsets = first_fit(pieces["length"].to_numpy(), capacity)
-        return pieces.drop(columns="bunch").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+        return pieces.drop(columns=["bunch", "number"]).assign(sequence_id=2 * ((int(key[0]) << 32) + bins), offset=offsets)
 
-    pieces = pieces_of(docs, read_vocabulary(tokenizer), capacity, end_id)
-    bunch = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("bunch")
-    return pieces.select("*", bunch).groupBy("bunch").applyInPandas(place, f"{PIECES}, sequence_id long, offset long")
+    bunch = F.pmod(F.xxhash64("number"), F.lit(groups)).alias("bunch")
+    placed = rests.select("*", bunch).groupBy("bunch").applyInPandas(place, f"{PIECES}, sequence_id long, offset long")
+    whole = full.select(*placed.columns[:5], (2 * F.col("number") + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.union(whole)
 
 
 def document_sequences(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ class SegmentedWords(WordTable):
     def solve(self, words: list[str]) -> Iterator[tuple[bytes, str]]:
         ids = self.model.ids(words)
         for word, own, text in zip(words, ids, self.model.model.decode(ids, num_threads=1) if ids else ()):
-            yield array("i", own).tobytes(), word if text == word[1:] else " " + text
+            yield array("i", own).tobytes(), word if word == " " + text else " " + text
 
 
 def encoded(text: Column, model_file: str) -> Column:

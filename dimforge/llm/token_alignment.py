@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from dimforge.context import checkpoint_dir
 from dimforge.llm.marked_words import MARKER, PieceModel, WordTable
@@ -31,10 +31,10 @@ from dimforge.llm.vocabulary import read_vocabulary
 WORD_START = re.compile(r"(?<=\S) ")
 WORD = re.compile(r"\s++(?:\S++(?:[^\S ]\s*+)?+)*+")
 #: Documents share a set of bitmaps in runs of 2^BLOCK_BITS, and so many links are inverted at once.
-BLOCK_BITS, LINKS_AT_ONCE = 14, 1_000_000
+BLOCK_BITS, LINKS_AT_ONCE = 14, 500_000
 #: A pair of tokens is one number: the first tokenizer's id, and the second's in the last bits.
 PAIR_BITS = 20
-ALIGNED = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: array<long>>"
+NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "row", "pair", "block")
 
 
 class TokenisedWords(WordTable):
@@ -87,40 +87,26 @@ class TokenisedWords(WordTable):
             yield cuts_a[k + 1] - cuts_a[k], cuts_b[k + 1] - cuts_b[k], groups[k + 1] - groups[k], text[:-1], links[groups[k] : groups[k + 1]]
 
 
-def aligned(text: Column, byte_file: str, piece_file: str) -> Column:
-    """A struct of n_a, n_b, n_groups, groups and links for a text column, read whole with a blank in front.
-
-    groups lists the runs of tokens between places where both tokenizers' tokens end, as
-    `a1,a2|b1;a3|b2,b3`. links holds a number for the pair of tokens that end each group. Null and
-    empty texts, and texts that either tokenizer's tokens don't spell, have no tokens.
-    """
-    tables: list[TokenisedWords] = []
-
-    @F.arrow_udf(ALIGNED)
-    def align(texts: pa.Array) -> pa.Array:
-        if not tables:
-            tables.append(TokenisedWords(byte_file, piece_file))
-        n = len(texts)
-        counts, groups, links, unlike = np.zeros((n, 3), np.int64), [[] for _ in range(n)], [[] for _ in range(n)], set()
-        for run in tables[0].of_texts(texts, WORD_START, WORD):
+    def of_column(self, texts: pa.Array) -> Iterator[list[tuple]]:
+        """For each text in order, n_a, n_b, n_groups, groups and links, in lists that stay small."""
+        waiting: dict[int, tuple[np.ndarray, list[str], list[np.ndarray]]] = {}
+        unlike, done = set(), 0
+        for run in chain(self.of_texts(texts, WORD_START, WORD), [[(len(texts), [])]]):
+            found = []
+            for row in range(done, run[0][0]):  # a run's first text can have begun in the run before
+                numbers, groups, links = waiting.pop(row, None) or (np.zeros(3, np.int64), [], [])
+                found.append((*numbers.tolist(), ";".join(groups), np.concatenate([np.zeros(0, np.int64), *links])))
+            done = run[0][0]
+            yield found
             unlike.update(row for row, results in run if None in results)
-            spelled = [(row, results) for row, results in run if row not in unlike]
-            if not spelled:
-                continue
+            waiting.update((row, None) for row in unlike if row >= done)
+            spelled = [(row, results) for row, results in run if results and row not in unlike]
             ids = [[b"".join(side) for side in zip(*results)] for _, results in spelled]
-            for (row, _), (*numbers, named, pairs) in zip(spelled, tables[0].aligned(*zip(*ids))):
-                counts[row] += numbers
-                groups[row].append(named)
-                links[row].append(pairs)
-        for row in unlike:
-            counts[row], groups[row], links[row] = 0, [], []
-        ends = np.cumsum([0, *(sum(map(len, found)) for found in links)]).astype(np.int32)
-        pairs = np.concatenate([np.zeros(0, np.int64), *chain.from_iterable(links)])
-        columns = [pa.array(c, pa.int64()) for c in counts.T]
-        columns += [pa.array([";".join(g) for g in groups], pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(pairs))]
-        return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups", "links"])
-
-    return align(text)
+            for (row, _), (*numbers, named, pairs) in zip(spelled, self.aligned(*zip(*ids)) if ids else ()):
+                sums, groups, links = waiting.setdefault(row, (np.zeros(3, np.int64), [], []))
+                sums += numbers
+                groups.append(named)
+                links.append(pairs)
 
 
 def packed(places: np.ndarray) -> bytes:
@@ -156,46 +142,72 @@ def inverted(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[li
     return different, bitmaps
 
 
-def invert(rows: DataFrame) -> DataFrame:
-    """Rows of `own`, `row` and `links` as the same rows without links, besides rows of `pair`, `block` and `bitmaps`.
+class Inverter:
+    """Collects links and turns them into rows of pair, block and bitmaps whenever there are LINKS_AT_ONCE."""
 
-    Both kinds come from one pass and are told apart by nulls. A pair can have several rows for a block,
-    each for other documents.
-    """
-    own = rows.schema["own"].dataType
-    schema = StructType().add("own", own).add("row", "long").add("pair", "long").add("block", "long").add("bitmaps", ArrayType(BinaryType()))
+    def __init__(self) -> None:
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_type, waiting, size = None, [], 0
+    def add(self, row: int, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[list[bytes]]]]:
+        for at in range(0, len(pairs), LINKS_AT_ONCE):
+            part = pairs[at : at + LINKS_AT_ONCE]
+            self.waiting.append((part, np.full(len(part), row)))
+            self.size += len(part)
+            if self.size >= LINKS_AT_ONCE:
+                yield from self.flush()
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            pairs, places = (np.concatenate(c) for c in zip(*waiting))
+    def flush(self) -> Iterator[tuple[int, np.ndarray, list[list[bytes]]]]:
+        if self.waiting:
+            pairs, places = (np.concatenate(c) for c in zip(*self.waiting))
+            self.waiting, self.size = [], 0
             edges = [0, *(np.flatnonzero(np.diff(places >> BLOCK_BITS)) + 1).tolist(), len(places)]
             for a, b in zip(edges, edges[1:]):
-                different, bitmaps = inverted(pairs[a:b], places[a:b] & ((1 << BLOCK_BITS) - 1))
-                n = len(different)
-                block = pa.array(np.full(n, places[a] >> BLOCK_BITS))
-                columns = [pa.nulls(n, own_type), pa.nulls(n, pa.int64()), pa.array(different), block, pa.array(bitmaps, pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
-            waiting.clear()
+                yield int(places[a] >> BLOCK_BITS), *inverted(pairs[a:b], places[a:b] & ((1 << BLOCK_BITS) - 1))
+
+
+def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """How two tokenizers agree on each document, and where each pair of their tokens is linked.
+
+    Rows with a `row`, one for each input row: doc_id, n_a, n_b, n_groups, n_links and groups, the runs of
+    tokens between places where both tokenizers' tokens end, as `a1,a2|b1;a3|b2,b3`. The tokens that end
+    a group are linked. Null and empty texts, and texts that either tokenizer's tokens don't spell, have
+    no tokens. Texts are read whole with a blank in front; other columns are ignored.
+
+    Rows with a `pair`: the bitmaps of the documents that link it, within a `block` of rows. A pair can
+    have several of them for a block, each for other documents.
+    """
+    schema = docs.select("doc_id").schema
+    for name in NUMBERS:
+        schema.add(name, "long")
+    schema.add("groups", "string").add("bitmaps", ArrayType(BinaryType()))
+
+    def batch_of(columns: dict[str, pa.Array], n: int, ids: pa.DataType) -> pa.RecordBatch:
+        kinds = [ids, *[pa.int64()] * len(NUMBERS), pa.string(), pa.list_(pa.binary())]
+        return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(n, kind)) for name, kind in zip(schema.names, kinds)], schema.names)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, inverter, ids = TokenisedWords(byte_file, piece_file), Inverter(), pa.int64()
+
+        def pair_rows(found: Iterator[tuple[int, np.ndarray, list[list[bytes]]]]) -> Iterator[pa.RecordBatch]:
+            for block, pairs, bitmaps in found:
+                n = len(pairs)
+                yield batch_of({"pair": pa.array(pairs), "block": pa.array(np.full(n, block)), "bitmaps": pa.array(bitmaps, pa.list_(pa.binary()))}, n, ids)
 
         for batch in batches:
-            own, row, links = batch.columns
-            own_type, n = own.type, len(batch)
-            nothing = [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays([own, row, *nothing], schema.names)
-            counts = np.diff(links.offsets.to_numpy())
-            pairs, rows_of = links.flatten().to_numpy(), np.repeat(row.to_numpy(), counts)
-            for at in range(0, len(pairs), LINKS_AT_ONCE):
-                waiting.append((pairs[at : at + LINKS_AT_ONCE], rows_of[at : at + LINKS_AT_ONCE]))
-                size += len(waiting[-1][0])
-                if size >= LINKS_AT_ONCE:
-                    yield from flush()
-                    size = 0
-        if waiting:
-            yield from flush()
-
-    return rows.select("own", "row", "links").mapInArrow(split, schema)
+            at, ids = 0, batch.column(0).type
+            for found in filter(None, table.of_column(batch.column(1))):
+                n_a, n_b, n_groups, groups, links = zip(*found)
+                places = batch.column(2)[at : at + len(found)]
+                numbers = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": [*map(len, links)]}
+                columns = {name: pa.array(c, pa.int64()) for name, c in numbers.items()}
+                yield batch_of(columns | {"doc_id": batch.column(0)[at : at + len(found)], "row": places, "groups": pa.array(groups, pa.string())}, len(found), ids)
+                for place, pairs in zip(places.to_pylist(), links):
+                    yield from pair_rows(inverter.add(place, pairs))
+                at += len(found)
+        yield from pair_rows(inverter.flush())
+
+    return docs.select("doc_id", "text", F.monotonically_increasing_id()).mapInArrow(align, schema)
 
 
 def counts_in(bitmaps: Column) -> Column:
@@ -254,36 +266,28 @@ def link_scores(bitmaps: DataFrame, counts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(add_up, "row long, n_best long, count_sum long")
 
 
-def score_links(rows: DataFrame) -> DataFrame:
-    """The rows without their column `links`, but with n_links, n_best and count_sum.
+def score_documents(aligned: DataFrame) -> DataFrame:
+    """The rows of aligned documents with n_best and count_sum, from the pairs' bitmaps beside them.
 
-    A pair's count is the number of links in all rows that hold it. n_best counts a row's links whose
-    pair has the most links of all pairs with its second token, ties included; count_sum adds up the
-    counts over the row's links. Repeated rows count each. A row without links has zeros.
+    A pair's count is the number of links in all documents that hold it. n_best counts a document's links
+    whose pair has the most links of all pairs with its second token, ties included; count_sum adds up
+    the counts over its links. Repeated documents count each. Without links, both are 0. The aligned rows
+    are stored once, in the checkpoint folder.
     """
-    folder = f"{checkpoint_dir(rows.sparkSession)}/links-{uuid.uuid4().hex}"
-    own = F.struct(*(F.col(c) for c in rows.columns if c != "links"), F.size("links").cast("long").alias("n_links"))
-    invert(rows.select(own.alias("own"), F.monotonically_increasing_id().alias("row"), "links")).write.parquet(folder)
-    stored = rows.sparkSession.read.parquet(folder)
+    folder = f"{checkpoint_dir(aligned.sparkSession)}/aligned-{uuid.uuid4().hex}"
+    aligned.write.parquet(folder)
+    stored = aligned.sparkSession.read.schema(aligned.schema).parquet(folder)
     bitmaps = stored.where("pair is not null").select("pair", "block", "bitmaps")
     scores = link_scores(bitmaps, pair_counts(bitmaps))
-    found = stored.where("pair is null").select("own", "row").join(scores, "row", "left")
-    return found.select("own.*", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")))
-
-
-def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """doc_id, n_a, n_b, n_groups, groups and links of each document, as `aligned` gives them.
-
-    One row per input row, repeated rows and null ids included; other columns are ignored.
-    """
-    return docs.select("doc_id", aligned(F.col("text"), byte_file, piece_file).alias("found")).select("doc_id", "found.*")
+    found = stored.where("pair is null").drop("pair", "block", "bitmaps").join(scores, "row", "left").drop("row")
+    return found.fillna(0, ["n_best", "count_sum"])
 
 
 def document_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the byte-level and the SentencePiece tokenizer agree on each document, and on its pairs corpus-wide."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    found = align_documents(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = align_documents(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    scored = score_links(found.withColumn("groups_sha256", digest).drop("groups"))
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    found = score_documents(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -14,8 +14,8 @@ from dimforge.llm.recurrent import Adam, Parameters, forward, gradients, new_par
 
 WINDOW, STEP = 32, 16
 CHARACTERS = 1024
-#: At most about this many texts of each label are learned from, none longer than LEARN_BYTES.
-TEXTS_PER_LABEL, LEARN_BYTES = 1500, 8000
+#: At most about this many texts of each label are learned from, and this many bytes of them.
+TEXTS_PER_LABEL, BYTES_PER_LABEL = 1500, 6_000_000
 #: Windows scored at once.
 ROWS = 2048
 
@@ -123,20 +123,24 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 12) -> Toxicit
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit a model to documents with a `toxic` label; None unless both labels occur.
 
-    Learns from about TEXTS_PER_LABEL texts of each label, chosen by a hash of doc_id, and only from
-    texts of at most LEARN_BYTES bytes. So the driver gets a bounded number of words.
+    Learns from about TEXTS_PER_LABEL texts or BYTES_PER_LABEL bytes of each label, whichever is less,
+    chosen by a hash of doc_id. Long texts are as likely to be chosen as short ones.
     """
     marked = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).where("toxic is not null and doc_id is not null")
-    counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic"), TEXTS_PER_LABEL / counts.get(True, 1)).otherwise(TEXTS_PER_LABEL / counts.get(False, 1))
+    known = docs.select("doc_id", F.octet_length("text").alias("bytes")).where("bytes > 0").join(marked, "doc_id")
+    sizes = known.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes")).collect()
+    if len(sizes) < 2:
+        return None
+    shares = {r["toxic"]: min(1.0, TEXTS_PER_LABEL / r["texts"], BYTES_PER_LABEL / r["bytes"]) for r in sizes}
+    share = F.when(F.col("toxic"), shares[True]).otherwise(shares[False])
     marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     @F.arrow_udf("binary")
     def words(texts: pa.Array) -> pa.Array:
         return pa.array([h.tobytes() for h in hashed_words(texts, LETTERS, ends_too=3)], pa.binary())
 
-    short = docs.select("doc_id", "text").where(F.octet_length("text") <= LEARN_BYTES).join(F.broadcast(marked), "doc_id")
-    rows = short.select("toxic", words("text").alias("words")).toArrow().sort_by([("toxic", "ascending"), ("words", "ascending")]).to_pylist()
+    chosen = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
+    rows = chosen.select("toxic", words("text").alias("words")).toArrow().sort_by([("toxic", "ascending"), ("words", "ascending")]).to_pylist()
     rows = [r for r in rows if r["words"]]
     toxic = np.array([r["toxic"] for r in rows], bool)
     if toxic.all() or not toxic.any():

@@ -40,10 +40,10 @@ class DigestIndex:
     """
 
     def __init__(self, file: str) -> None:
-        self.n, self.blob_size, n_lengths = (int(x) for x in np.fromfile(file, np.int64, 3))
-        at = 24
-        self.path_lengths = np.fromfile(file, np.int64, n_lengths, offset=at).tolist()
-        at += 8 * n_lengths
+        self.n, self.blob_size, n_lengths, n_depths = (int(x) for x in np.fromfile(file, np.int64, 4))
+        self.path_lengths = np.fromfile(file, np.int64, n_lengths, offset=32).tolist()
+        self.depths = np.fromfile(file, np.int64, n_depths, offset=32 + 8 * n_lengths).tolist()
+        at = 32 + 8 * (n_lengths + n_depths)
         part = lambda kind, n, at: np.memmap(file, kind, "r", at, (n,)) if n else np.zeros(0, kind)
         self.digests = part(np.int64, self.n, at)
         self.places = part(np.int64, self.n + 1, at + 8 * self.n)
@@ -53,14 +53,15 @@ class DigestIndex:
     @staticmethod
     def write(file: Path, rules: Iterable[tuple[int, str, str]]) -> None:
         """rules: (digest, rule, verdict) by ascending digest; only one column's numbers are held at a time."""
-        digests, places, allows, lengths = [], [0], [], set()
+        digests, places, allows, lengths, depths = [], [0], [], set(), set()
         with tempfile.TemporaryFile() as texts, file.open("wb") as out:
             for digest, rule, verdict in rules:
                 places.append(places[-1] + texts.write(rule.encode()))
                 digests.append(digest)
                 allows.append(verdict == "allow")
                 lengths.add(len(rule) - rule.index("/"))
-            for part in ([len(digests), places[-1], len(lengths)], sorted(lengths, reverse=True), digests, places):
+                depths.add(rule[: rule.index("/")].count("."))
+            for part in ([len(digests), places[-1], len(lengths), len(depths)], sorted(lengths, reverse=True), sorted(depths), digests, places):
                 out.write(np.array(part, np.int64).tobytes())
             out.write(np.array(allows, np.bool_).tobytes())
             texts.seek(0)
@@ -84,9 +85,13 @@ class DigestIndex:
         """The longest rule that fits each url, and its verdict."""
         texts, owners = [], []
         for k, (host, path) in enumerate(zip(hosts, paths)):
-            ends = [host] if host else []
-            while ends and "." in ends[-1]:
-                ends.append(ends[-1].split(".", 1)[1])
+            ends = []  # the host's last parts, as many as some rule's host has
+            for dots in self.depths:
+                before, *last = host.rsplit(".", dots + 1)
+                if len(last) > dots:
+                    ends.append(host[len(before) + 1 :])
+                elif len(last) == dots:
+                    ends.append(host)
             fits = [end + path[:n] for end in ends if end for n in self.path_lengths if n <= len(path)]
             texts += sorted(fits, key=len, reverse=True)
             owners += [k] * len(fits)
