@@ -2,7 +2,7 @@
 WITH prior AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY spec_cd, team_id
-                                     ORDER BY TRY_CAST(internal_exclusion_id AS BIGINT) NULLS FIRST, internal_exclusion_id) AS rn
+                                     ORDER BY internal_exclusion_id) AS rn
         FROM exclusion_dim)
     WHERE rn = 1
 ), src AS (

@@ -174,14 +174,13 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def _prior_by_key(prior: DataFrame) -> DataFrame:
-    """The prior exclusions as text, one row per key: the one with the least numeric id.
+def prior_exclusions(prior: DataFrame) -> DataFrame:
+    """The prior exclusions as text, one row per key: the one whose id comes first as text.
 
     A grouped ``min_by`` combines map-side, so even a key repeated across many rows is cheap.
     """
     text = _as_text(prior)
-    pick = F.min_by(F.struct(*[F.col(c) for c in text.columns]),
-                    F.struct(F.col("internal_exclusion_id").try_cast("long"), F.col("internal_exclusion_id")))
+    pick = F.min_by(F.struct(*[F.col(c) for c in text.columns]), "internal_exclusion_id")
     return text.groupBy(*[F.col(k).alias(f"_key_{k}") for k in EXCLUSION_KEYS]).agg(pick.alias("_row")).select("_row.*")
 
 
@@ -194,7 +193,7 @@ def dim_specialty_exclusion(src: DataFrame, prior: DataFrame, ctx: RunContext) -
     Ids follow ``team_id`` as text descending, then ``spec_cd``, over the whole table.
     """
     source = _exclusion_source(src)
-    joined = changes.compare(_prior_by_key(prior), source, EXCLUSION_KEYS, "left")
+    joined = changes.compare(prior_exclusions(prior), source, EXCLUSION_KEYS, "left")
     kind = changes.change_type(EXCLUSION_TRACKED)
     run = ctx.ts()
     S, T = changes.S, changes.T
@@ -215,7 +214,7 @@ def dim_specialty_exclusion(src: DataFrame, prior: DataFrame, ctx: RunContext) -
 
 def exclusion_change_set(src: DataFrame, prior: DataFrame) -> DataFrame:
     """Each exclusion key classed insert, update, delete or unchanged, with the prior id."""
-    return changes.change_set(_prior_by_key(prior), _exclusion_source(src), EXCLUSION_KEYS, EXCLUSION_TRACKED,
+    return changes.change_set(prior_exclusions(prior), _exclusion_source(src), EXCLUSION_KEYS, EXCLUSION_TRACKED,
                               carry=["internal_exclusion_id"], check_target=False) \
         .select(*EXCLUSION_KEYS, "change_type", "internal_exclusion_id")
 

@@ -37,7 +37,7 @@ def _early_reason() -> Column:
                   "bad_count"))
 
 
-def _with_early_reason(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
+def _with_early_reason(fact: DataFrame, prescribers: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows with their input partition and first defect.
 
     The prescriber keys are repeated for each of SALTS slices of the input partitions, so a join
@@ -48,17 +48,20 @@ def _with_early_reason(fact: DataFrame, prescribers: DataFrame, products: DataFr
         .withColumn("_ks", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     known_q = products.select(F.col("internal_prod_id").alias("_kq"), F.lit(True).alias("_known_product")) \
         .filter(F.col("_kq").isNotNull()).dropDuplicates(["_kq"])
-    rows = fact.select(*FACT_COLUMNS, F.spark_partition_id().alias("_part"))
+    rows = fact.select(*FACT_COLUMNS, *extra, F.spark_partition_id().alias("_part"))
     rows = rows.withColumn("_salt", F.col("_part") % SALTS)
     rows = rows.join(known_p, (rows["prof_id"] == known_p["_kp"]) & (rows["_salt"] == known_p["_ks"]), "left")
     rows = rows.join(known_q, rows["internal_prod_id"] == known_q["_kq"], "left")
-    return rows.select(*FACT_COLUMNS, "_part", _early_reason().alias("reason"))
+    return rows.select(*FACT_COLUMNS, *extra, "_part", _early_reason().alias("reason"))
 
 
-def _copies(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
-    """Identical rows with the same early reason, counted per input partition (``_k`` copies)."""
-    rows = _with_early_reason(fact, prescribers, products)
-    return rows.groupBy(*FACT_COLUMNS, "reason", "_part").agg(F.count(F.lit(1)).alias("_k"))
+def copies_by_reason(fact: DataFrame, prescribers: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Identical rows with the same early reason, counted per input partition (``_k`` copies).
+
+    The reason is NULL for rows without a defect of their own. ``extra`` columns tell rows apart as well.
+    """
+    rows = _with_early_reason(fact, prescribers, products, extra)
+    return rows.groupBy(*FACT_COLUMNS, *extra, "reason", "_part").agg(F.count(F.lit(1)).alias("_k"))
 
 
 def rx_fact_quality_report(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def rx_fact_quality_report(fact: DataFrame, prescribers: DataFrame, products: Da
     One scan of the fact: copies are counted per row value, and each value without an earlier
     defect contributes one ``valid`` row and its other copies as ``duplicate``.
     """
-    per_value = _copies(fact, prescribers, products).groupBy(*FACT_COLUMNS, "reason").agg(
+    per_value = copies_by_reason(fact, prescribers, products).groupBy(*FACT_COLUMNS, "reason").agg(
         F.sum("_k").alias("_k"))
     late = F.col("reason").isNull()
     first = F.struct(F.when(late, F.lit("valid")).otherwise(F.col("reason")).alias("reason"),
@@ -78,6 +81,12 @@ def rx_fact_quality_report(fact: DataFrame, prescribers: DataFrame, products: Da
             .filter(F.col("fact_rows") > 0))
 
 
+def repeated(groups: DataFrame) -> DataFrame:
+    """Each row ``_k`` times, numbered from 1 in ``_i``, written out in runs of :data:`RUN`."""
+    runs = groups.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_k"), F.lit(RUN))))
+    return runs.withColumn("_i", F.explode(F.sequence("_i", F.least(F.col("_k"), F.col("_i") + RUN - 1))))
+
+
 def rx_fact_quarantine(fact: DataFrame, prescribers: DataFrame, products: DataFrame) -> DataFrame:
     """Every fact row, as often as it occurs, with its reason.
 
@@ -86,13 +95,10 @@ def rx_fact_quarantine(fact: DataFrame, prescribers: DataFrame, products: DataFr
     partitions; the group in the lowest partition of each value without an earlier defect emits
     the one ``valid`` row.
     """
-    groups = _copies(fact, prescribers, products)
+    groups = copies_by_reason(fact, prescribers, products)
     first = F.min("_part").over(Window.partitionBy(*FACT_COLUMNS, "reason"))
     groups = groups.withColumn("_valid", F.col("reason").isNull() & (F.col("_part") == first))
-    expanded = groups.select(*FACT_COLUMNS, "reason", "_valid",
-                             F.explode(F.sequence(F.lit(1), F.col("_k"), F.lit(RUN))).alias("_i"), "_k")
-    last = F.least(F.col("_k"), F.col("_i") + RUN - 1)
-    expanded = expanded.withColumn("_i", F.explode(F.sequence("_i", last)))
+    expanded = repeated(groups.select(*FACT_COLUMNS, "reason", "_valid", "_k"))
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(F.col("_valid") & (F.col("_i") == 1), F.lit("valid"))
               .otherwise(F.lit("duplicate")))

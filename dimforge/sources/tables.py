@@ -116,6 +116,20 @@ class Warehouse:
             files.delete(aside, True)
         self._written.add(str(target))
 
+    def take_files(self, folder: str, layer: str, name: str) -> None:
+        """Move the data files of a folder into a stored table, as more rows of it.
+
+        Spark gives each file a name of its own, so a call that repeats a stopped one moves only the rest.
+        """
+        files, path = self._files()
+        for found in files.listStatus(path(folder)):
+            if found.isFile() and found.getPath().getName().startswith("part-"):
+                self._move(files, found.getPath(), path(f"{self.path(layer, name)}/{found.getPath().getName()}"))
+
+    def rename(self, layer: str, name: str, new_name: str) -> None:
+        """Give a stored table another name, in place of the table that had it."""
+        self._swap(self.path(layer, name), layer, new_name)
+
     @staticmethod
     def _move(files, old, new) -> None:
         if not files.rename(old, new):

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from dimforge.context import RunContext
 from dimforge.functions.paths import path_date, path_feed
 from dimforge.operators.activity import activity_span
+from dimforge.plans.exclusions import DIMENSION_COLUMNS, sync_stored_exclusions
 from dimforge.plans.summary import BRAND, DATA_WEEK, KEYS, brand_fact, finish, known_prescribers
 from dimforge.sources.tables import TableFolder, Warehouse
-from dimforge.streaming.common import parquet_stream, run_complete, stream_location
+from dimforge.streaming.common import parquet_stream, run_batches, run_complete, stream_location
 
 
 def prescriber_summary_stream(spark: SparkSession, fact_path: str, products: DataFrame, prescribers: DataFrame,
@@ -69,6 +70,21 @@ def landing_feed_watch_stream(spark: SparkSession, listing_path: str, warehouse:
     return warehouse.read("dw", table) if available_now else query
 
 
+def exclusion_dim_sync_stream(spark: SparkSession, extracts_path: str, prior: DataFrame, warehouse: Warehouse,
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              table: str | None = None) -> DataFrame:
+    """Keep the exclusion dimension in step with weekly extracts as their files arrive, oldest first.
+
+    The stored dimension carries the date of the last extract it has taken in, so table and progress
+    change in one swap, and a batch that a restart brings again changes nothing. An extract with two
+    different rows for one key stops the stream; the dimension keeps the state before it.
+    """
+    checkpoint, table = stream_location(spark, warehouse, "exclusion_dim_sync", extracts_path, table)
+    extracts = parquet_stream(spark, extracts_path, max_files_per_trigger)
+    query = run_batches(extracts, lambda batch: sync_stored_exclusions(batch, prior, warehouse, table), checkpoint, table, available_now)
+    return warehouse.read("dw", table).select(*DIMENSION_COLUMNS) if available_now else query
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of input tables
 
@@ -89,3 +105,8 @@ def landing_feed_watch_stream_job(spark: SparkSession, source_dir: str,
                                   warehouse: Warehouse | None = None) -> DataFrame:
     return landing_feed_watch_stream(spark, TableFolder(spark, source_dir).path("landing_files"),
                                      warehouse or Warehouse(spark))
+
+
+def exclusion_dim_sync_stream_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    src = TableFolder(spark, source_dir)
+    return exclusion_dim_sync_stream(spark, src.path("exclusion_extracts"), src("exclusion_dim"), warehouse or Warehouse(spark))

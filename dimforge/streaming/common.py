@@ -33,9 +33,9 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = batch.inputFiles()
     clean = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):
+    at = spark._jvm.org.apache.hadoop.fs.Path(clean)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
         folder, name = clean.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -43,13 +43,19 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def run_complete(aggregate: DataFrame, publish: Callable[[DataFrame], object], checkpoint: str,
                  name: str, available_now: bool = True, timeout: float | None = None):
-    """Run a streaming aggregate in complete mode, publishing the whole result after each batch.
+    """Run a streaming aggregate in complete mode, publishing the whole result after each batch."""
+    return run_batches(aggregate, publish, checkpoint, name, available_now, timeout, mode="complete")
+
+
+def run_batches(rows: DataFrame, take: Callable[[DataFrame], object], checkpoint: str, name: str,
+                available_now: bool = True, timeout: float | None = None, mode: str = "append"):
+    """Run a stream, handing each batch to ``take``.
 
     With ``available_now`` the stream processes everything present and stops; otherwise it runs
     until stopped and the started query is returned.
     """
-    writer = (aggregate.writeStream.outputMode("complete")
-              .foreachBatch(lambda batch, _epoch: publish(batch))
+    writer = (rows.writeStream.outputMode(mode)
+              .foreachBatch(lambda batch, _epoch: take(batch))
               .option("checkpointLocation", checkpoint)
               .queryName(name))
     if available_now:
