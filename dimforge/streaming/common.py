@@ -49,13 +49,19 @@ def run_complete(aggregate: DataFrame, publish: Callable[[DataFrame], object], c
 
 def run_batches(rows: DataFrame, take: Callable[[DataFrame], object], checkpoint: str, name: str,
                 available_now: bool = True, timeout: float | None = None, mode: str = "append"):
-    """Run a stream, handing each batch to ``take``.
+    """Run a stream, handing each batch to ``take``."""
+    return run_numbered_batches(rows, lambda batch, _number: take(batch), checkpoint, name, available_now, timeout, mode)
+
+
+def run_numbered_batches(rows: DataFrame, take: Callable[[DataFrame, int], object], checkpoint: str, name: str,
+                         available_now: bool = True, timeout: float | None = None, mode: str = "append"):
+    """Run a stream, handing each batch and its number to ``take``; a restart can repeat the last batch, number included.
 
     With ``available_now`` the stream processes everything present and stops; otherwise it runs
     until stopped and the started query is returned.
     """
     writer = (rows.writeStream.outputMode(mode)
-              .foreachBatch(lambda batch, _epoch: take(batch))
+              .foreachBatch(take)
               .option("checkpointLocation", checkpoint)
               .queryName(name))
     if available_now:
