@@ -38,7 +38,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all rows and the n + 1 offsets of the rows; null counts as empty."""
+    """The UTF-8 bytes of all rows and the n + 1 offsets of the rows; null counts as empty.
+
+    Arrow keeps the memory of earlier batches for itself; it is given back here, so that a worker's size
+    follows one batch of texts and not the largest it ever had.
+    """
+    pa.default_memory_pool().release_unused()
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1 + column.offset)[column.offset :] if len(column) else np.zeros(1, np.int64)
     data = column.buffers()[2] if len(column) else None
