@@ -126,6 +126,12 @@ class Warehouse:
             if found.isFile() and found.getPath().getName().startswith("part-"):
                 self._move(files, found.getPath(), path(f"{self.path(layer, name)}/{found.getPath().getName()}"))
 
+    def folders(self, layer: str, name: str) -> list[str]:
+        """Names of the folders within a stored one, such as its partitions; none if it doesn't exist."""
+        files, path = self._files()
+        at = path(self.path(layer, name))
+        return sorted(f.getPath().getName() for f in files.listStatus(at) if f.isDirectory()) if files.exists(at) else []
+
     def rename(self, layer: str, name: str, new_name: str) -> None:
         """Give a stored table another name, in place of the table that had it."""
         self._swap(self.path(layer, name), layer, new_name)
