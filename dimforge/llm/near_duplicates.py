@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from dimforge.context import checkpoint_dir
 from dimforge.llm.bytewords import hashed_words, mix, shingles
@@ -108,8 +107,8 @@ def nearest_hubs(buckets: DataFrame) -> DataFrame:
     A bucket's hub is the member whose buckets are largest, in a family of copies their original.
     """
     weights = buckets.groupBy("node").agg(F.sum("members").alias("weight"))
-    hub = F.max(F.struct("weight", "node")).over(Window.partitionBy("key"))["node"]
-    pairs = buckets.join(weights, "node").select("node", hub.alias("hub")).where("node <> hub")
+    hubs = buckets.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    pairs = buckets.join(hubs, "key").select("node", "hub").where("node <> hub")
     shared = pairs.groupBy("node", "hub").count().groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"].alias("b"))
     return shared.select(F.col("node").alias("a"), "b")
 
@@ -122,8 +121,8 @@ def open_pairs(buckets: DataFrame, profiles: DataFrame, roots: DataFrame, percen
     """
     label = F.coalesce("root", "node")
     open_ = buckets.join(roots, "node", "left").withColumn("root", label)
-    key = Window.partitionBy("key")
-    open_ = open_.withColumn("low", F.min("root").over(key)).withColumn("high", F.max("root").over(key)).where("low <> high")
+    apart = open_.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key").checkpoint()
+    open_ = open_.join(_small(apart), "key", "left_semi")
     parts = F.ceil(F.col("members") / BUCKET_PART).cast("int")
     open_ = open_.select("key", "node", "root", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), parts.alias("parts")).distinct()
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -192,15 +191,17 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Equal sets become one node first, so copies never meet in pairs. Each node is then compared with
     its nearest hub, which joins most families; only pairs that remain unconnected are compared in full.
+    Members of a bucket are counted before the shuffle and the counts joined back, so that no task gathers
+    a large bucket.
     """
     checkpoint_dir(docs.sparkSession)
     sets = sketched(docs, percent).checkpoint()
     profiles = sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch", ignorenulls=True).alias("sketch"))
-    key = Window.partitionBy("key")
-    buckets = sets.select(F.explode("blocks").alias("key"), "node")
-    buckets = buckets.select("key", "node", F.count("*").over(key).alias("members"), F.min("node").over(key).alias("low"), F.max("node").over(key).alias("high"))
-    buckets = buckets.where("low <> high").drop("low", "high").checkpoint()
+    offers = sets.select(F.explode("blocks").alias("key"), "node")
+    shared = offers.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = shared.where("low <> high").select("key", "members").checkpoint()
+    buckets = offers.join(_small(shared), "key").checkpoint()
     links = verified(nearest_hubs(buckets), docs, profiles, percent).checkpoint()
     pairs = open_pairs(buckets, profiles, components(links), percent)
     links = links.union(verified(pairs, docs, profiles, percent)).checkpoint()
