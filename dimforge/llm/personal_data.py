@@ -15,7 +15,9 @@ from dimforge.context import checkpoint_dir
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of a protected value that count as its context, and how far they are looked for.
 CONTEXT_WORDS, CONTEXT_REACH = 5, 200
-#: A word gives a value away if its texts hold the value in so many different contexts and it tells this share of its information.
+#: Words are weighed against the values in the same or a neighbouring stretch of so many characters.
+STRETCH = 2000
+#: A word gives a value away if so many texts hold it near the value, in different contexts, and it tells this share of its information.
 LEAST_CONTEXTS, DISCLOSED = 3, 0.5
 #: It does so even in texts without the value if this share of all texts with the word hold the value.
 ALONE = 0.5
@@ -78,10 +80,15 @@ def _hashed(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def term_hash(word: str) -> int:
+    """The hash that Spark's xxhash64 gives a string."""
+    return int.from_bytes(xxhash.xxh64_digest(word.encode("utf-8", "surrogatepass"), seed=42), "big", signed=True)
+
+
 def values_in(text: Column) -> Column:
-    """Each protected value of a text column with its context, the words around it, both hashed; null has none."""
+    """Each protected value of a text column: its hash, that of the words around it, and its stretch; null has none."""
 
-    @F.arrow_udf("array<struct<entity: long, context: long>>")
+    @F.arrow_udf("array<struct<entity: long, context: long, stretch: long>>")
     def values(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
@@ -91,93 +98,122 @@ def values_in(text: Column) -> Column:
                 low = max(0, start - CONTEXT_REACH)
                 left = [text[a:b] for a, b in free_words(text, spans, low, start) if a > low or not low][-CONTEXT_WORDS:]
                 right = [text[a:b] for a, b in free_words(text, spans, end, min(len(text), end + CONTEXT_REACH))][:CONTEXT_WORDS]
-                row.append({"entity": _hashed(text[start:end].lower()), "context": _hashed(" ".join(left + right).lower())})
+                row.append({"entity": _hashed(text[start:end].lower()), "context": _hashed(" ".join(left + right).lower()), "stretch": start // STRETCH})
             rows.append(row)
-        return pa.array(rows, pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64())])))
+        return pa.array(rows, pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("stretch", pa.int64())])))
 
     return values(text)
 
 
 def terms_in(text: Column) -> Column:
-    """The different words of a text column in lower case, but for those inside protected values."""
+    """The hashes of the different words in each stretch of a text column, but for words inside protected values."""
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<term: long, stretch: long>>")
     def terms(texts: pa.Array) -> pa.Array:
-        texts = [text.as_py() or "" for text in texts]
-        return pa.array([sorted({t[a:b].lower() for a, b in free_words(t, base_spans(t))}) for t in texts], pa.list_(pa.string()))
+        rows = []
+        for text in texts:
+            text = text.as_py() or ""
+            found = {(text[a:b].lower(), a // STRETCH) for a, b in free_words(text, base_spans(text))}
+            rows.append([{"term": term_hash(word), "stretch": stretch} for word, stretch in found])
+        return pa.array(rows, pa.list_(pa.struct([("term", pa.int64()), ("stretch", pa.int64())])))
 
     return terms(text)
 
 
-def spans_in(text: Column, revealing: dict[int | None, frozenset[str]]) -> Column:
-    """The spans of protected values in a text column, and of all places of revealing words; null has none.
-
-    Words count in texts that hold the value they are filed under, and those under None in all texts.
-    """
+def spans_in(text: Column, revealing: Column) -> Column:
+    """The spans of protected values in a text column, and of all places of the words whose hashes are given; null has none."""
 
     @F.arrow_udf(f"struct<base: {SPANS}, terms: {SPANS}>")
-    def found(texts: pa.Array) -> pa.Array:
+    def found(texts: pa.Array, revealing: pa.Array) -> pa.Array:
         rows = []
-        for text in texts:
-            text = text.as_py() or ""
+        for text, telling in zip(texts, revealing):
+            text, telling = text.as_py() or "", frozenset(telling.as_py() or ())
             spans = base_spans(text)
-            held = {_hashed(text[a:b].lower()) for a, _, b in spans} if revealing else ()
-            telling = frozenset().union(*(revealing.get(k, ()) for k in (None, *held)))
             words = free_words(text, spans) if telling else ()
             rows.append({"base": [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans],
-                         "terms": [{"kind": "term", "start": a, "end": b} for a, b in words if text[a:b].lower() in telling]})
+                         "terms": [{"kind": "term", "start": a, "end": b} for a, b in words if term_hash(text[a:b].lower()) in telling]})
         return pa.array(rows, pa.struct([("base", pa.list_(SPAN)), ("terms", pa.list_(SPAN))]))
 
-    return found(text)
+    return found(text, revealing)
 
 
 def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
 
-def revealing_terms(docs: DataFrame) -> dict[int | None, frozenset[str]]:
-    """The words that disclose each protected value, by its hash; under None, those that do so in any text.
+def words_of(texts: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns and ``term``, the hash of a word, once for each different word of a text."""
+    split = F.array_distinct(F.transform(F.split("text", r"[^\p{L}\p{Nl}\p{No}]+"), F.lower))
+    return texts.select(*columns, F.explode(split).alias("word")).select(*(c for c in texts.columns if c in columns), F.xxhash64("word").alias("term"))
+
+
+def term_counts(texts: DataFrame) -> tuple[DataFrame, int]:
+    """In how many different texts each word occurs (term, n_term), and the number of different texts."""
+    copies = texts.groupBy("text_hash").count().checkpoint()
+    shared = texts.join(_small(copies.where("count > 1")), "text_hash", "left").select("text", (1 / F.coalesce("count", F.lit(1))).alias("share"))
+    return words_of(shared, "share").groupBy("term").agg(F.sum("share").alias("n_term")), copies.count()
+
+
+def revealing_terms(docs: DataFrame) -> DataFrame | None:
+    """text_hash and term: the words that give a protected value away in each text, as hashes; None if there are none.
 
     The information that a word gives about a value is their pointwise mutual information over the
     corpus; the value's own information is that of its number of contexts. Copies of a text count
-    once, and so do equal contexts of a value. Only texts with a value of enough contexts are split
-    into pairs of value and word.
+    once, a text counts once for each of its values, and so do texts where a value has equal contexts.
+
+    Words are paired with the values of their own and the two neighbouring stretches of a text, so the
+    pairs grow with a text's length and not with its square. Words that are too rare or too frequent to
+    give any value away are left out before.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
     values = texts.select("text_hash", F.explode(values_in(F.col("text"))).alias("value")).select("text_hash", "value.*").distinct().checkpoint()
-    recurring = values.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS).checkpoint()
-    if recurring.isEmpty():
-        return {}
-    held = values.join(_small(recurring), "entity").groupBy("text_hash").agg(F.collect_list(F.struct("entity", "context", "n_entity")).alias("values")).checkpoint()
-    holders = texts.join(_small(held.select("text_hash")), "text_hash", "left_semi").dropDuplicates(["text_hash"])
-    words = holders.select("text_hash", terms_in(F.col("text")).alias("terms")).join(_small(held), "text_hash")
-    pairs = words.select("values", F.explode("terms").alias("term")).select("term", F.explode("values").alias("value")).select("term", "value.*")
-    both = pairs.groupBy("entity", "n_entity", "term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS).checkpoint()
-    if both.isEmpty():
-        return {}
-    copies = texts.groupBy("text_hash").count().checkpoint()
-    repeated = _small(copies.where("count > 1"))
-    split = F.array_distinct(F.transform(F.split("text", r"[^\p{L}\p{Nl}\p{No}]+"), F.lower))
-    weighed = texts.join(repeated, "text_hash", "left").select(F.explode(split).alias("term"), (1 / F.coalesce("count", F.lit(1))).alias("share"))
-    terms = weighed.groupBy("term").agg(F.sum("share").alias("n_term"))  # counted before the join, so it gets a row per word and not per place
-    total = F.lit(float(copies.count()))
-    n_term = F.greatest(F.coalesce("n_term", F.lit(1.0)), F.lit(1.0))
-    told = F.log(total * F.col("n_both") / (F.col("n_entity") * n_term))
-    telling = both.join(terms, "term", "left").where(told >= DISCLOSED * F.log(total / F.col("n_entity"))).where(told > 0)
-    alone = F.col("n_both") >= ALONE * n_term
-    filed = telling.select(F.when(~alone, F.col("entity")).alias("entity"), "term").groupBy("entity").agg(F.collect_set("term").alias("terms"))
-    return {r["entity"]: frozenset(r["terms"]) for r in filed.toArrow().to_pylist()}
+    held = values.groupBy("text_hash", "entity").agg(F.min("context").alias("context"))
+    recurring = held.groupBy("entity").agg(F.countDistinct("context").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS).checkpoint()
+    most = recurring.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return None
+    held = held.join(_small(recurring), "entity")
+    places = values.select("text_hash", "entity", F.explode(F.array(*(F.col("stretch") + k for k in (-1, 0, 1)))).alias("stretch")).distinct()
+    places = places.join(held, ["text_hash", "entity"]).checkpoint()
+
+    counts, total = term_counts(texts)
+    # n_both is n_entity at most, so a word in more texts than this can't tell DISCLOSED of any value's information.
+    highest = total ** (1 - DISCLOSED) * most**DISCLOSED
+    counts = counts.where(F.col("n_term").between(LEAST_CONTEXTS - 0.5, highest + 0.5)).checkpoint()
+    holders = texts.join(_small(places.select("text_hash").distinct()), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    words = holders.select("text_hash", F.explode(terms_in(F.col("text"))).alias("word")).select("text_hash", "word.*").join(_small(counts), "term").checkpoint()
+    pairs = words.join(places, ["text_hash", "stretch"])
+    both = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
+    told = F.log(total * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    telling = both.where(told >= DISCLOSED * F.log(total / F.col("n_entity"))).where(told > 0)
+    telling = telling.select("entity", "term", (F.col("n_both") >= ALONE * F.col("n_term")).alias("alone")).checkpoint()
+    if telling.isEmpty():
+        return None
+    beside = pairs.join(_small(telling.where("not alone").select("entity", "term")), ["entity", "term"], "left_semi").select("text_hash", "term")
+    anywhere = words_of(texts, "text_hash").join(_small(telling.where("alone").select("term").distinct()), "term", "left_semi").select("text_hash", "term")
+    return beside.union(anywhere).distinct().checkpoint()
+
+
+def with_spans(docs: DataFrame) -> DataFrame:
+    """Each row of docs as ``row``, beside ``found``: the spans of its protected values and revealing words."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
+    revealing = revealing_terms(docs)
+    if revealing is None:
+        return rows.select("row", spans_in(F.col("row.text"), F.lit(None).cast("array<bigint>")).alias("found"))
+    few = revealing.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    by_text = revealing.groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
+    return rows.join(F.broadcast(by_text) if few else by_text, "text_hash", "left").select("row", spans_in(F.col("row.text"), F.col("terms")).alias("found"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, base and terms: the spans of protected values and of the words that reveal one.
 
     One row per input row. Spans count code points, ends are exclusive. Null and empty texts have no
-    spans. A revealing word is reported at each of its places in the texts that hold the value, and in
-    all other texts too if it mostly occurs together with the value. Other columns are ignored.
+    spans. A revealing word is reported at each of its places in a text that holds the value near it,
+    and in all other texts too if it mostly occurs together with the value. Other columns are ignored.
     """
-    return docs.select("doc_id", spans_in(F.col("text"), revealing_terms(docs)).alias("found")).select("doc_id", "found.*")
+    return with_spans(docs.select("doc_id", "text")).select("row.doc_id", "found.*")
 
 
 def joined_spans(spans: Column) -> Column:
@@ -214,8 +250,8 @@ def masked(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with personal data in `text` masked; clean texts stay as they are."""
-    found = spans_in(F.col("text"), revealing_terms(docs))
-    return docs.withColumn("text", masked(F.col("text"), F.concat(found["base"], found["terms"])))
+    text = masked(F.col("row.text"), F.concat("found.base", "found.terms")).alias("text")
+    return with_spans(docs).select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,6 +66,24 @@ def personal_data(text):
     return sorted((m.start(), k, m.end()) for k, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m[0]))
 
 
+def revealing_words(texts, near=2000, least=3, share=0.5):
+    """(value, word) pairs for which the word, found near the value, gives it away; texts without repeats."""
+    words = [[(m.start(), m[0].lower()) for m in re.finditer(r"[^\W\d_]+", t)] for t in texts]
+    values = [[(a, b, t[a:b].lower()) for a, _, b in personal_data(t)] for t in texts]
+    contexts, both, holders = {}, {}, {}
+    for t, ws, vs in zip(texts, words, values):
+        free = [(at, w) for at, w in ws if not any(a <= at < b for a, b, _ in vs)]
+        for w in {w for _, w in ws}:
+            holders[w] = holders.get(w, 0) + 1
+        for value in {v for _, _, v in vs}:
+            contexts[value] = contexts.get(value, 0) + 1
+            for w in {w for at, w in free for a, _, v in vs if v == value and abs(at // near - a // near) <= 1}:
+                both[value, w] = both.get((value, w), 0) + 1
+    n = len(texts)
+    gives = lambda v, w, k: n * k / contexts[v] / holders[w]
+    return {(v, w) for (v, w), k in both.items() if k >= least and gives(v, w, k) > 1 and gives(v, w, k) >= (n / contexts[v]) ** share}
+
+
 def personal_data_row(text):
     """Counts by kind, and the digest of all spans."""
     spans = personal_data(text)

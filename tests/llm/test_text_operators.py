@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from plain import archived, components, packed_pieces, personal_data_row, quality, url_verdict
+from plain import archived, components, packed_pieces, personal_data_row, quality, revealing_words, url_verdict
 from pyspark.sql import functions as F
 
 from dimforge.llm import (
@@ -113,6 +113,17 @@ def test_words_that_reveal_a_protected_value_are_masked_beside_it(spark):
     assert all(out[i] == t for i, t in rows[6:]) and out[None] is None and out[300] == ""
 
 
+def test_revealing_words_equal_a_plain_count(spark):
+    texts = [" ".join(prose(k, 700, 900)) for k in range(60)]  # with two invented addresses, each in texts of its own
+    for k in range(12):
+        cut = 40 + 300 * (k % 3)
+        texts[k] = f"{texts[k][:cut]} {'me@home.net' if k % 2 else 'you@work.org'} {'Keeper' if k % 4 else 'Striker'} {texts[k][cut:]}"
+    pairs = revealing_words(texts)
+    told = {w for _, w in pairs}
+    found = personal_data.revealing_terms(spark.createDataFrame([*enumerate(texts), (99, texts[0])], DOC)).select("term").distinct().collect()
+    assert {"keeper", "striker"} <= told and {r["term"] for r in found} == {personal_data.term_hash(w) for w in told}
+
+
 def test_revealing_words_are_masked_far_from_the_value_and_without_it(spark):
     filler = [" ".join(prose(k, 90, 20_000)) for k in range(400)]
     rows = [(i, f"{t} me@home.net {t} goalkeeper {t}" if i < 6 else t) for i, t in enumerate(filler)]  # an invented address
