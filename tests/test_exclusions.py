@@ -108,3 +108,13 @@ def test_exclusions_as_of_a_week(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().toString()
     teams = dict(zip(weeks, ([], [1, 2], [1], [1, 2], [2], [])))
     assert canon(found.collect()) == canon([(p, w, "A" if p == 1 else None, teams[w] if p == 1 else []) for w in weeks for p in (1, 2, 3, None)] + [(1, W1, "A", [1, 2])])
+
+
+def test_many_prescribers_are_not_broadcast_in_slices(spark):
+    """Spark takes 200,000 prescribers for a small table, but not the 16 slices of them."""
+    prescribers = spark.range(200_000).selectExpr("id as prof_id", "'A' as spec_cd")
+    log = spark.createDataFrame([(1, W1, "A", 2, "SET")], "log_id long, effective_date date, spec_cd string, team_id long, action string")
+    fact = spark.createDataFrame([(7, W1), (7, W1), (200_000, W1), (None, W1)], "prof_id long, date_id_week date")
+    found = exclusions.rx_exclusion_as_of(fact, prescribers, log)
+    assert "SortMergeJoin [prof_id" in found._jdf.queryExecution().executedPlan().toString()
+    assert canon(found.collect()) == canon([(7, W1, "A", [2])] * 2 + [(200_000, W1, None, []), (None, W1, None, [])])
