@@ -15,13 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.operators.lookup import spread_lookup
 from dimforge.sources.tables import TableFolder, Warehouse
 
 FACT_COLUMNS = ("prof_id", "internal_prod_id", "date_id_week", "date_id_mth", "trx_cnt", "nrx_cnt", "channel",
                 "load_ts")
 #: Copies of a row are written out in runs of this length, so no array grows with their number.
 RUN = 4096
-SALTS = 16
 REASONS = ("null_prescriber", "unknown_prescriber", "null_product", "unknown_product", "null_period", "bad_count",
            "duplicate", "valid")
 
@@ -40,17 +40,14 @@ def _early_reason() -> Column:
 def _with_early_reason(fact: DataFrame, prescribers: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows with their input partition and first defect.
 
-    The prescriber keys are repeated for each of SALTS slices of the input partitions, so a join
-    that must shuffle deals a prescriber's rows, and those without one, out to several tasks.
+    Prescribers are looked up in slices, so one that holds a large share of the fact is dealt out to
+    several tasks, and so are rows without one.
     """
-    known_p = prescribers.select(F.col("prof_id").alias("_kp"), F.lit(True).alias("_known_prescriber")) \
-        .filter(F.col("_kp").isNotNull()).dropDuplicates(["_kp"]) \
-        .withColumn("_ks", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    known_p = prescribers.select("prof_id", F.lit(True).alias("_known_prescriber")).dropDuplicates(["prof_id"])
     known_q = products.select(F.col("internal_prod_id").alias("_kq"), F.lit(True).alias("_known_product")) \
         .filter(F.col("_kq").isNotNull()).dropDuplicates(["_kq"])
     rows = fact.select(*FACT_COLUMNS, *extra, F.spark_partition_id().alias("_part"))
-    rows = rows.withColumn("_salt", F.col("_part") % SALTS)
-    rows = rows.join(known_p, (rows["prof_id"] == known_p["_kp"]) & (rows["_salt"] == known_p["_ks"]), "left")
+    rows = spread_lookup(rows, known_p, "prof_id", ["_known_prescriber"])
     rows = rows.join(known_q, rows["internal_prod_id"] == known_q["_kq"], "left")
     return rows.select(*FACT_COLUMNS, *extra, "_part", _early_reason().alias("reason"))
 
