@@ -21,3 +21,10 @@ def test_report_does_not_broadcast_slices_of_prescribers(given):
     report = quality.rx_fact_quality_report(*given)
     assert "SortMergeJoin [prof_id" in report._jdf.queryExecution().executedPlan().toString()
     assert dict(map(tuple, report.collect())) == {"valid": 2, "duplicate": 1, "unknown_prescriber": 1, "null_prescriber": 1}
+
+
+def test_split_does_not_broadcast_slices_of_prescribers(given):
+    rows = quality.rx_fact_quarantine(*given)
+    assert "SortMergeJoin [prof_id" in rows._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r["reason"], r["prof_id"]) for r in rows.where("prof_id is not null").collect())
+    assert found == [("duplicate", 7), ("unknown_prescriber", 200_000), ("valid", 7), ("valid", 8)]
