@@ -3,7 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
-from dimforge.plans.exports import VOLUMES, export_by_brand
+from dimforge.plans.exports import VOLUMES, export_by_brand, vendor_volumes
 
 WEEK = dt.date(2024, 3, 1)
 #: Made-up prescribers with texts that careless text files change.
@@ -26,3 +26,14 @@ def test_texts_come_back_and_lost_brands_leave_no_file(spark, warehouse):
 
 def test_export_without_rows(spark, warehouse):
     assert export_by_brand(spark.createDataFrame([], VOLUMES), warehouse, "volumes").count() == 0
+
+
+def test_many_prescribers_are_not_broadcast_in_slices(spark):
+    """Spark takes 200,000 prescribers for a small table, but not the 16 slices of them."""
+    prescribers = spark.range(200_000).selectExpr("id as prof_id", "'007' as npi", "'Doe' as last_name", "'Bonn' as city")
+    products = spark.createDataFrame([(1, 5)], "internal_prod_id long, brand_id long")
+    fact = spark.createDataFrame([(p, 1, WEEK, WEEK, 2.0, 1.0, "MAIL", dt.datetime(2024, 3, 2)) for p in (7, 200_000)],
+                                 "prof_id long, internal_prod_id long, date_id_week date, date_id_mth date, trx_cnt double, nrx_cnt double, channel string, load_ts timestamp_ntz")
+    volumes = vendor_volumes(fact, products, prescribers)
+    assert "SortMergeJoin [prof_id" in volumes._jdf.queryExecution().executedPlan().toString()
+    assert list(map(tuple, volumes.collect())) == [(5, 7, "007", "Doe", "Bonn", WEEK, 2.0, 1.0)]
