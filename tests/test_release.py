@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from dimforge.plans import release
-from dimforge.plans.quality import FACT_COLUMNS, split_fact
+from dimforge.plans.quality import FACT_COLUMNS, copies_by_reason, split_fact
 
 WEEK, MONTH, LANDED = dt.date(2024, 3, 8), dt.date(2024, 3, 1), dt.datetime(2024, 3, 9, 1)
 FACT = "prof_id long, internal_prod_id long, date_id_week date, date_id_mth date, trx_cnt double, nrx_cnt double, channel string, load_ts timestamp_ntz"
@@ -65,3 +65,11 @@ def test_a_stopped_release_is_completed(yesterday, monkeypatch, step):
     assert Counter(map(tuple, release.release_quarantined(warehouse, prescribers, products).collect())) == RELEASED
     assert tables(warehouse) == [CLEAN, HELD]
     assert warehouse.read("dw", release.CLEAN).columns == list(FACT_COLUMNS)
+
+
+def test_many_prescribers_are_not_broadcast_in_slices(spark):
+    """Spark takes 200,000 prescribers for a small table, but not the 16 slices of them."""
+    held = spark.createDataFrame([(*fact_row(p), "unknown_prescriber") for p in (7, 200_000)], f"{FACT}, old_reason string")
+    judged = copies_by_reason(held, spark.range(200_000).toDF("prof_id"), spark.createDataFrame([(1,)], "internal_prod_id long"), extra=("old_reason",))
+    assert "SortMergeJoin [prof_id" in judged._jdf.queryExecution().executedPlan().toString()
+    assert {(r["prof_id"], r["reason"]) for r in judged.collect()} == {(7, None), (200_000, "unknown_prescriber")}
