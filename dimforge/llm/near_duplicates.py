@@ -101,6 +101,18 @@ def may_match(a: int, n_a: int, bits_a: int, b: int, n_b: int, bits_b: int, perc
     return (a ^ b).bit_count() * (100 + percent) <= (n_a + n_b) * (100 - percent)
 
 
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """key, node and number of members of each bucket that holds different sets.
+
+    Most blocks are shared by nobody, so they make up nearly all of the data. They are dealt out once, and
+    both the counting and the join with the counts read them there. A large bucket streams past the join
+    and is never held together; it has one row per document at most, of the many that each document offers.
+    """
+    offers = sets.select(F.explode("blocks").alias("key"), "node").where("key is not null").repartition("key")
+    counts = offers.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high"))
+    return offers.join(counts.where("low <> high").select("key", "members"), "key")
+
+
 def nearest_hubs(buckets: DataFrame) -> DataFrame:
     """One promising pair (a, b) per node: the node and the hub with which it shares most blocks.
 
@@ -191,17 +203,12 @@ def link_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Equal sets become one node first, so copies never meet in pairs. Each node is then compared with
     its nearest hub, which joins most families; only pairs that remain unconnected are compared in full.
-    Members of a bucket are counted before the shuffle and the counts joined back, so that no task gathers
-    a large bucket.
     """
     checkpoint_dir(docs.sparkSession)
     sets = sketched(docs, percent).checkpoint()
     profiles = sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch", ignorenulls=True).alias("sketch"))
-    offers = sets.select(F.explode("blocks").alias("key"), "node")
-    shared = offers.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = shared.where("low <> high").select("key", "members").checkpoint()
-    buckets = offers.join(_small(shared), "key").checkpoint()
+    buckets = shared_buckets(sets).checkpoint()
     links = verified(nearest_hubs(buckets), docs, profiles, percent).checkpoint()
     pairs = open_pairs(buckets, profiles, components(links), percent)
     links = links.union(verified(pairs, docs, profiles, percent)).checkpoint()

@@ -59,6 +59,21 @@ def test_large_families_are_linked_without_all_pairs(spark):
     assert {(r["component_id"], r["count"]) for r in found.groupBy("component_id").count().collect()} == {(0, 1500), (2000, 1500)}
 
 
+def test_blocks_are_dealt_out_once(spark):
+    """Most blocks are shared by nobody; what counts them and what looks them up must not shuffle them twice."""
+    sets = spark.createDataFrame([(1, [10, 20, 30]), (2, [20, 40]), (3, [20, 30]), (3, [50]), (3, [50]), (4, None)], "node long, blocks array<long>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many shared blocks
+    try:
+        buckets = near_duplicates.shared_buckets(sets)
+        found = sorted(map(tuple, buckets.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [(20, 1, 3), (20, 2, 3), (20, 3, 3), (30, 1, 2), (30, 3, 2)]
+    final = buckets._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 1 and final.count("- Exchange hashpartitioning") == 1, final
+
+
 def test_token_counts_and_packing_equal_the_library(texts):
     from tokenizers import Tokenizer
 
