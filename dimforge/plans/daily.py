@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.context import RunContext
@@ -93,6 +93,13 @@ def _stage(writes: Iterable[Write], done: list[Commit], parallel: int) -> None:
         done += list(pool.map(lambda write: _commit(write, stored), writes))
 
 
+def _replace(wh: Warehouse, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> int:
+    """Replace a table; returns its number of rows, counted while they are written."""
+    written = Observation()
+    wh.replace(df.observe(written, F.count(F.lit(1)).alias("rows")), layer, name, partition_by)
+    return written.get["rows"]
+
+
 def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                    ctx: RunContext | None = None, manifest: Sequence[str] = SOURCE_TABLES,
                    brand: str = summary.BRAND, parallel: int = 8) -> DataFrame:
@@ -104,7 +111,7 @@ def daily_load_run(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     done: list[Commit] = []
 
     def copy(read: Callable[[], DataFrame], layer: str, name: str) -> Callable[[], int]:
-        return lambda: wh.replace(read(), layer, name).count()
+        return lambda: _replace(wh, read(), layer, name)
 
     _stage([Write("ingest", "raw", target, copy(lambda name=name: source(name), "raw", target))
             for target, name in targets.items()], done, parallel)
@@ -160,8 +167,8 @@ def _builds(wh: Warehouse, ctx: RunContext, brand: str) -> list[Write]:
 
     def build(step: str, name: str, make: Callable[[], DataFrame], *needs: str,
               partition_by: list[str] | None = None) -> Write:
-        return Write(step, "dw", name, lambda: wh.replace(
-            make(), "dw", STORED_AS.get(name, name), partition_by).count(), tuple(f"raw.{n}" for n in needs))
+        return Write(step, "dw", name, lambda: _replace(
+            wh, make(), "dw", STORED_AS.get(name, name), partition_by), tuple(f"raw.{n}" for n in needs))
 
     # The ingested dimensions are needed only until this warehouse has its own.
     first_prescribers = () if wh.exists("dw", "prescriber_dim") else ("prescriber_dim",)

@@ -7,7 +7,8 @@ import pytest
 
 from dimforge.context import RunContext
 from dimforge.plans import reporting, summary
-from dimforge.plans.daily import daily_load_run
+from dimforge.plans.daily import STORED_AS, daily_load_run
+from dimforge.sources.tables import Warehouse
 
 from helpers import canon
 
@@ -29,6 +30,25 @@ def test_daily_load_twice(spark, data_root, warehouse):
     assert clean + held == spark.read.parquet(f"{folder}/rx_fact.parquet").count()
 
 
+def test_copies_are_counted_without_reading_them_back(spark, data_root, warehouse, tmp_path):
+    class WriteOnly(Warehouse):
+        def replace(self, df, layer, name, partition_by=None):
+            stored = super().replace(df, layer, name, partition_by)
+            return stored if layer == "dw" and name.startswith("prescriber_") or name.startswith("rx_") else None
+
+    for table in os.listdir(f"{data_root}/sf0.001"):
+        if table != "media_plan.parquet":
+            os.symlink(f"{data_root}/sf0.001/{table}", tmp_path / table)
+    spark.read.parquet(f"{data_root}/sf0.001/media_plan.parquet").limit(0).write.parquet(f"{tmp_path}/media_plan.parquet")
+    steps = daily_load_run(spark, str(tmp_path), WriteOnly(spark, warehouse.root)).collect()
+    assert {s["status"] for s in steps} == {"ok"}
+    for s in steps:
+        if s["step"] in ("ingest", "dimension", "promote", "archive"):
+            layer, name = s["target"].split(".")
+            assert s["row_count"] == warehouse.read(layer, STORED_AS.get(name, name)).count(), name
+    assert {s["row_count"] for s in steps if "media_plan" in s["target"]} == {0}
+
+
 def test_daily_load_validates_unassigned_counts(spark, data_root, warehouse):
     bad = spark.createDataFrame([("CURR", 10_000)], "period string, expected_rows long")
     warehouse.replace(bad, "dw", "dim_unassigned_territory_validation")
