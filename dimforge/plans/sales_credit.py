team_sales_credit: look weeks up in spans of time instead of listing every week

Symptom: Each prescriber's teams were written out for every week of the fact, also weeks without volume. Those rows were shuffled and sorted several times, which is what fills memory and spills as prescribers grow.
Evidence: Over 3,333,000 fact rows team_sales_credit made 20,264,568 such rows, shuffled 686 MB, and its largest task held 321 MB.
Fix: A team's hold on a prescriber stays one span of time, cut so that spans of one team don't overlap. The summed volume is joined to the few spans of its own prescriber.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1432 -> 449 s, shuffle 6.74 -> 1.55 GB, spill 1.48 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 755 -> 461 MB; at 6 GB of input CPU 7422 -> 1339 s, shuffle 51.40 -> 9.20 GB, spill 8.89 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 191 -> 9 s, peak JVM execution memory of a task 2852 -> 537 MB; with hot keys, at 1 GB of input CPU 1450 -> 376 s, shuffle 6.38 -> 1.31 GB, spill 1.50 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 755 -> 361 MB.

@@ -1,14 +1,14 @@
 """Prescription volume credited to the sales teams that held each prescriber's territories in the very week.
 
-The fact is summed per prescriber, brand and week before it meets any team. Territories and their
-moves become one row per prescriber, week and team, so the lookup is a plain equality join, and a
-prescriber with a large share of the fact has no more rows in it than brands times weeks.
+The fact is summed per prescriber, brand and week before it meets any team, so a prescriber with a
+large share of the fact has no more rows than brands times weeks. Territories and their moves become
+the spans of time in which a prescriber belonged to a team. They are few for each prescriber and never
+spelled out by week: a row of volume looks up its week among those of its own prescriber.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,14 +27,23 @@ def territory_teams(moves: DataFrame) -> DataFrame:
     return last.select("internal_terr_id", "team_id", F.col("effective_date").alias("since"), until.alias("until")).where("team_id is not null")
 
 
-def teams_by_week(alignments: DataFrame, moves: DataFrame, weeks: Sequence[dt.date]) -> DataFrame:
-    """prof_id, week and team_id, once for each team that holds one of the prescriber's territories on that date."""
+def team_spans(alignments: DataFrame, moves: DataFrame) -> DataFrame:
+    """prof_id, team_id, first, last: the days, both included, on which the team held one of the prescriber's territories.
+
+    Spans of one prescriber and team don't overlap: each begins after all that began before it. ``last`` is the
+    greatest date if the team still holds the territory.
+    """
     spans = alignments.select("prof_id", "internal_terr_id", "start_date", "end_date").distinct().join(territory_teams(moves), "internal_terr_id")
-    spans = spans.select("prof_id", "team_id", F.greatest("start_date", "since").alias("first"), F.least("end_date", F.date_sub("until", 1)).alias("last"))
-    spans = spans.where("last is null or first <= last").distinct()
-    days = F.array(*map(F.lit, weeks)).cast("array<date>")
-    held = F.filter(days, lambda w: (w >= F.col("first")) & (F.col("last").isNull() | (w <= F.col("last"))))
-    return spans.select("prof_id", "team_id", F.explode(held).alias("week")).distinct()
+    last = F.coalesce(F.least("end_date", F.date_sub("until", 1)), F.lit(dt.date.max))
+    spans = spans.select("prof_id", "team_id", F.greatest("start_date", "since").alias("first"), last.alias("last")).where("first <= last")
+    earlier = Window.partitionBy("prof_id", "team_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("first", F.greatest("first", F.date_add(F.max("last").over(earlier), 1))).where("first <= last")
+
+
+def teams_by_week(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``rows`` once for each of their prescriber's spans that their week lies in, or once without a span's columns."""
+    held = (rows["prof_id"] == spans["prof_id"]) & rows["week"].between(spans["first"], spans["last"])
+    return rows.join(spans, held, "left").drop(spans["prof_id"], spans["first"], spans["last"])
 
 
 def team_sales_credit(fact: DataFrame, products: DataFrame, prescribers: DataFrame, alignments: DataFrame,
@@ -51,8 +60,8 @@ def team_sales_credit(fact: DataFrame, products: DataFrame, prescribers: DataFra
     weeks = sorted(r[0] for r in fact.select("date_id_week").distinct().collect() if r[0])
     barred = excluded_teams_by_week(exclusions, weeks).select("spec_cd", "week", F.explode("excluded_teams").alias("team_id"), F.lit(True).alias("excluded"))
     codes = prescribers.where("prof_id is not null").select("prof_id", "spec_cd")
-    teams = teams_by_week(alignments, moves, weeks).join(codes, "prof_id", "left").join(barred, ["spec_cd", "week", "team_id"], "left")
-    shares = volume.join(teams.select("prof_id", "week", "team_id", "excluded"), ["prof_id", "week"], "left")
+    shares = teams_by_week(volume, team_spans(alignments, moves).join(codes, "prof_id", "left"))
+    shares = shares.join(barred, ["spec_cd", "week", "team_id"], "left")
     credited = F.col("excluded").isNull()
     return shares.groupBy("team_id", "brand_id", "week").agg(
         F.sum(F.when(credited, F.col("trx")).otherwise(0.0)).alias("credited_trx"),

@@ -69,3 +69,31 @@ def test_credit_follows_the_holder_of_the_week(spark):
     found = sales_credit.team_sales_credit(fact, products, prescribers, alignments, moves, log)
     assert canon(found.collect()) == canon([
         (50, 7, W1, 4.0, 0.0, 1), (53, 7, W1, 0.0, 4.0, 0), (51, 7, W2, 4.0, 0.0, 1), (None, 7, W1, 1.0, 0.0, 1), (None, 7, None, 8.0, 0.0, 1)])
+
+
+ALIGNED = "prof_id long, internal_terr_id long, start_date date, end_date date"
+MOVED = "move_id long, internal_terr_id long, effective_date date, team_id long"
+
+
+def test_spans_of_a_team_do_not_overlap(spark):
+    day = [dt.date(2024, 1, d) for d in range(1, 32)]
+    alignments = spark.createDataFrame([(1, 100, day[0], day[9]), (1, 101, day[2], day[4]), (1, 101, day[4], day[19]), (1, 102, day[24], None), (1, 103, day[27], day[28]), (2, 100, day[9], day[4])], ALIGNED)
+    moves = spark.createDataFrame([(n, terr, day[0], 50) for n, terr in enumerate((100, 101, 102, 103))] + [(9, 103, day[28], 51)], MOVED)
+    found = sales_credit.team_spans(alignments, moves)
+    assert canon(found.collect()) == canon([(1, 50, day[0], day[9]), (1, 50, day[10], day[19]), (1, 50, day[24], dt.date.max), (1, 51, day[28], day[28])])
+
+
+def test_credit_with_missing_dates_and_repeated_prescribers(spark):
+    fact = spark.createDataFrame([(1, 10, W1, 2.0), (1, 10, W2, 4.0), (3, 10, W1, 1.0), (4, 10, W1, 16.0)], "prof_id long, internal_prod_id long, date_id_week date, trx_cnt double")
+    products = spark.createDataFrame([(10, 7)], "internal_prod_id long, brand_id long")
+    prescribers = spark.createDataFrame([(1, "A"), (1, "A"), (None, "A"), (3, None)], "prof_id long, spec_cd string")
+    start = dt.date(2023, 1, 1)
+    alignments = spark.createDataFrame([(1, 100, None, None), (1, 101, W2, W1), (None, 100, start, None), (3, 100, start, None), (3, None, start, None), (4, 102, start, None)], ALIGNED)
+    moves = spark.createDataFrame([(1, 100, start, 50), (2, 101, start, 51), (3, None, start, 52)], MOVED)
+    log = spark.createDataFrame([(1, start, "A", 50, "SET")], "log_id long, effective_date date, spec_cd string, team_id long, action string")
+    given = [fact, products, prescribers, alignments, moves, log]
+    found = sales_credit.team_sales_credit(*given)
+    assert canon(found.collect()) == canon([(50, 7, W1, 1.0, 4.0, 1), (50, 7, W2, 0.0, 8.0, 0), (None, 7, W1, 16.0, 0.0, 1)])
+    assert sales_credit.team_sales_credit(fact.limit(0), *given[1:]).count() == 0
+    alone = sales_credit.team_sales_credit(*given[:3], alignments.limit(0), *given[4:])
+    assert canon(alone.collect()) == canon([(None, 7, W1, 19.0, 0.0, 3), (None, 7, W2, 4.0, 0.0, 1)])
